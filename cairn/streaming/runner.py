@@ -24,10 +24,16 @@ def apply_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWr
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None,
-          path: str | None = None, wait: bool = True) -> StreamingQuery:
-    """Start the query with its checkpoint; with `wait`, block until it stops."""
+          path: str | None = None, wait: bool | None = None) -> StreamingQuery:
+    """Start the query with its checkpoint.
+
+    A bounded run (`trigger=None`) is waited for by default; a processing-time
+    query is returned running unless `wait` is set.
+    """
     writer = apply_trigger(writer.option("checkpointLocation", checkpoint), trigger)
     query = writer.start(path) if path else writer.start()
+    if wait is None:
+        wait = trigger is None
     if wait:
         query.awaitTermination()
     return query
@@ -35,7 +41,7 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None,
 
 def parquet_sink(df: DataFrame, out: str, checkpoint: str, mode: str = "append",
                  trigger: str | None = None, partition_by: list[str] | None = None,
-                 wait: bool = True) -> StreamingQuery:
+                 wait: bool | None = None) -> StreamingQuery:
     """Write a stream to Parquet files; the sink's commit log makes the output exactly-once."""
     writer = df.writeStream.outputMode(mode).format("parquet")
     if partition_by:
@@ -44,7 +50,7 @@ def parquet_sink(df: DataFrame, out: str, checkpoint: str, mode: str = "append",
 
 
 def foreach_batch(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                  mode: str = "append", trigger: str | None = None, wait: bool = True) -> StreamingQuery:
+                  mode: str = "append", trigger: str | None = None, wait: bool | None = None) -> StreamingQuery:
     """Hand every micro-batch to `handler(batch, batch_id)`.
 
     A batch can be handed over again after a failure, so handlers must make a

@@ -28,6 +28,8 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if hasattr(v, "asDict"):
+        return _norm_value(v.asDict())
     if hasattr(v, "tolist"):
         return _norm_value(v.tolist())
     if isinstance(v, (list, tuple)):

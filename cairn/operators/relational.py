@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairn.session import shared_dir
+
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first k rows in `order`, numbered 1..k in `rank_col`.
@@ -30,12 +32,16 @@ def rank_by_frequency(freq: DataFrame, value_col: str, n_col: str = "n", rank_co
     """Number distinct values from most to least frequent, ties by value ascending.
 
     A global ranking needs one ordering of all distinct values: the sort is a range
-    shuffle across all tasks, and only the dense numbering itself is computed as a
-    running count per range partition plus the sizes of the partitions before it.
+    shuffle across all tasks, and the numbering is a running count per range
+    partition plus the sizes of the partitions before it. The range-partitioned
+    frequencies are checkpointed to the shared folder once, so the per-partition
+    counts and the numbering read the very same partitions (and a lost executor
+    re-reads them instead of re-sampling the ranges).
     """
+    shared_dir(freq.sparkSession)
     ordered = freq.repartitionByRange(F.col(n_col).desc(), F.col(value_col).asc())
     ordered = ordered.sortWithinPartitions(F.col(n_col).desc(), F.col(value_col).asc())
-    with_pid = ordered.withColumn("_pid", F.spark_partition_id())
+    with_pid = ordered.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     local = with_pid.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(F.col(n_col).desc(), F.col(value_col).asc())))
     sizes = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))

@@ -100,6 +100,10 @@ SELECT line_id, name, age FROM (
 """
 
 
+PEOPLE_JSON_QUARANTINE_SQL = ("SELECT line_id, value FROM person_json WHERE line_id NOT IN (SELECT line_id FROM ("
+                              + PEOPLE_JSON_READ_JOB_SQL + "))")
+
+
 def encode_person_messages(records: DataFrame) -> DataFrame:
     """Person records as messages: key "{'name':'N','age':A}", value the line id as text."""
     return records.select(encode_person_key("name", "age").alias("key"),

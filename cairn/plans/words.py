@@ -13,7 +13,7 @@ from cairn.functions.text import words
 from cairn.operators.relational import top_k
 from cairn.session import run_dir
 from cairn.sources.tables import read_table
-from cairn.streaming.runner import foreach_batch, windowed_aggregate
+from cairn.streaming.runner import batch_folder, foreach_batch, windowed_aggregate
 from cairn.sources.messages import landed_stream
 
 # Lateness the streaming word counts allow for lines arriving out of order.
@@ -162,6 +162,5 @@ def micro_batch_word_counts(stream: DataFrame, out: str, checkpoint: str, trigge
     Each batch's counts go to their own folder, replaced if the batch is retried.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = count_words(batch).withColumn("batch_id", F.lit(batch_id))
-        counts.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        count_words(batch).write.mode("overwrite").parquet(batch_folder(out, batch_id))
     return foreach_batch(stream, handle, checkpoint, trigger=trigger)

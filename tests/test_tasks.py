@@ -103,3 +103,20 @@ def test_point_predict_and_stream_agree(spark, sf_small):
     stream = t.point_stream_cluster_assign(spark, sf_small).toPandas().sort_values("line_id").reset_index(drop=True)
     assert len(batch) > 0
     assert batch.equals(stream)
+
+
+def test_six_points_three_pairs(spark, scratch):
+    # Made-up task lines: three well separated pairs of points.
+    lines = ["T1|22.0|113.0|a|b|c|d|e|f", "T2|22.5|113.5|a|b|c|d|e|f", "T3|30.0|106.0|a|b|c|d|e|f",
+             "T4|30.5|106.5|a|b|c|d|e|f", "T5|40.0|116.0|a|b|c|d|e|f", "T6|40.5|116.5|a|b|c|d|e|f"]
+    df = spark.createDataFrame(list(enumerate(lines, 1)), "line_id long, value string")
+    points = task_points(df).filter("valid")
+    model = t.fit_task_model(points)
+    assert model.centres == ((22.25, 113.25), (30.25, 106.25), (40.25, 116.25))
+    assert model.cost(points).first()["cost"] == pytest.approx(0.75)
+    labelled = t.labelled_lines(points, model).orderBy("line_id").collect()
+    assert labelled[0]["labelled_line"] == "0|T1|22.0|113.0|a|b|c|d|e|f"
+    from cairn.operators.sinks import text_sink
+    text_sink(t.labelled_lines(points, model).repartition(3), f"{scratch}/lab", "labelled_line")
+    members = t.cluster_members(f"{scratch}/lab", df, 2).orderBy("line_id").collect()
+    assert [m["task_id"] for m in members] == ["T5", "T6"]

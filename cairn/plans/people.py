@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.payload import encode_person_key
+from cairn.operators.sinks import quarantine_sink
 from cairn.session import run_dir
 from cairn.sources.lines import person_records, records_under_schema, schema_from_names
 from cairn.sources.messages import kafka_writer_options
@@ -31,9 +32,15 @@ def person_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def people_text_job(spark: SparkSession, base: str, low: int = 3, high: int = 99,
-                    view: str = "people") -> DataFrame:
-    """Typed person records registered as a view, then those aged `low` to `high` inclusive."""
-    valid = person_lines(spark, base).filter("valid").select("line_id", "name", "age")
+                    view: str = "people", quarantine_out: str | None = None) -> DataFrame:
+    """Typed person records registered as a view, then those aged `low` to `high` inclusive.
+
+    Lines that are not 'name, integer' are kept in a quarantine folder.
+    """
+    parsed = person_lines(spark, base)
+    quarantine_sink(parsed.filter(~F.col("valid")).select("line_id", "value", "reason"),
+                    quarantine_out or f"{run_dir(spark, 'people-text')}/quarantine")
+    valid = parsed.filter("valid").select("line_id", "name", "age")
     valid.createOrReplaceTempView(view)
     return spark.sql(f"SELECT line_id, name, age FROM {view} WHERE age BETWEEN {int(low)} AND {int(high)}")
 
@@ -79,9 +86,12 @@ def person_json_lines(spark: SparkSession, base: str) -> DataFrame:
     return person_json_records(read_table(spark, base, "person_json"))
 
 
-def people_json_read_job(spark: SparkSession, base: str) -> DataFrame:
-    """JSON person records bound to (name string, age bigint); invalid lines are left out."""
-    return person_json_lines(spark, base).filter("valid").select("line_id", "name", "age")
+def people_json_read_job(spark: SparkSession, base: str, quarantine_out: str | None = None) -> DataFrame:
+    """JSON person records bound to (name string, age bigint); invalid lines go to quarantine."""
+    parsed = person_json_lines(spark, base)
+    quarantine_sink(parsed.filter(~F.col("valid")).select("line_id", "value"),
+                    quarantine_out or f"{run_dir(spark, 'people-json')}/quarantine")
+    return parsed.filter("valid").select("line_id", "name", "age")
 
 
 def people_json_quarantine(spark: SparkSession, base: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cairn.operators.regression import (LinearModel, evaluate, feature_moments, gradient_descent,
                                         least_squares)
-from cairn.operators.sinks import dated_sink
+from cairn.operators.sinks import dated_sink, quarantine_sink
 from cairn.session import run_dir
 from cairn.sources.lines import labeled_points
 from cairn.sources.tables import read_table
@@ -80,6 +80,7 @@ def regression_training_job(spark: SparkSession, base: str, step: float = GD_STE
     Returns one row per valid line: line_id, label, prediction.
     """
     work = run_dir(spark, "regression-training")
+    quarantine_sink(regression_line_quarantine(spark, base), f"{work}/quarantine")
     rows = training_rows(spark, base)
     model = fit_descent(rows, step, max_steps)
     out = scored(rows, model)

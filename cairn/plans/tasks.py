@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cairn.functions.geo import rounded_haversine_km
 from cairn.operators.clustering import ClusterModel, fit_kmeans
 from cairn.operators.relational import group_collect, rank_by_frequency, value_frequency
-from cairn.operators.sinks import single_file_sink, text_sink
+from cairn.operators.sinks import quarantine_sink, single_file_sink, text_sink
 from cairn.session import run_dir
 from cairn.sources.lines import task_points, task_records, vectors
 from cairn.sources.tables import read_table
@@ -118,8 +118,10 @@ SELECT row_number() OVER (ORDER BY n DESC, lat ASC) AS rank, lat, n FROM (""" +
 
 def run_task_clustering(spark: SparkSession, base: str, labelled_out: str | None = None,
                         model_path: str | None = None, k: int = TASK_K, max_iter: int = TASK_MAX_ITER,
-                        seed: int = TASK_SEED, report: bool = True) -> tuple[DataFrame, ClusterModel, str]:
-    """Fit the task clustering, write the labelled-lines folder (replacing it) and save the model.
+                        seed: int = TASK_SEED, report: bool = True,
+                        quarantine_out: str | None = None) -> tuple[DataFrame, ClusterModel, str]:
+    """Validate lines, fit the task clustering, write the labelled-lines folder (replacing
+    it), keep unusable lines in a quarantine folder and save the model.
 
     Returns the labelled rows, the model and the labelled folder. With `report`, the
     centres and the cost are printed.
@@ -127,6 +129,7 @@ def run_task_clustering(spark: SparkSession, base: str, labelled_out: str | None
     work = run_dir(spark, "task-clustering")
     labelled_out = labelled_out or f"{work}/labelled"
     model_path = model_path or f"{work}/model"
+    quarantine_sink(task_line_quarantine(spark, base), quarantine_out or f"{work}/quarantine")
     points = task_points_of(spark, base)
     model = fit_task_model(points, k, max_iter, seed)
     model.save(spark, model_path)
@@ -308,3 +311,19 @@ def point_stream_cluster_assign(spark: SparkSession, base: str, model_path: str
     stream = landed_stream(spark, base, VECTOR_SCHEMA, file_glob="vector_lines.parquet")
     score_point_stream(stream, model, f"{work}/out", f"{work}/checkpoint", trigger)
     return spark.read.parquet(f"{work}/out/valid").select("line_id", "lat", "lng", "cluster")
+
+
+def task_cluster_status_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Per task cluster: tasks, how many are status 0 and 1, and their mean price.
+
+    Profiles what each location group holds; status and price come from the typed
+    fields of the same lines (NULL when unparsable, and then not counted).
+    """
+    records = task_records(read_table(spark, base, "task_lines")).filter("valid")
+    model = fit_task_model(records.select("lat", "lng"))
+    assigned = model.assign(records)
+    return assigned.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n_tasks"),
+        F.count(F.when(F.col("status") == 0, 1)).alias("n_status_0"),
+        F.count(F.when(F.col("status") == 1, 1)).alias("n_status_1"),
+        F.avg("price").alias("avg_price"))

@@ -1,0 +1,24 @@
+from pyspark.sql import functions as F
+
+from cairn.functions.format import concat_fields, date_stamp, row_to_map
+from cairn.plans.messages import decoded
+from cairn.sources.synthetic import synthetic_person_messages
+
+
+def test_concat_and_map(spark):
+    df = spark.createDataFrame([(1, None, "x")], "a int, b string, c string")
+    row = df.select(concat_fields("|", "a", "b", "c").alias("s"), row_to_map("a", "c").alias("m"),
+                    date_stamp(F.lit("2026-03-02 10:00:00").cast("timestamp")).alias("d")).first()
+    assert row["s"] == "1||x" and row["m"] == {"a": "1", "c": "x"} and row["d"] == "2026-03-02"
+
+
+def test_generated_messages_decode_and_repeat(spark):
+    a = synthetic_person_messages(spark, 500, seed=3)
+    b = synthetic_person_messages(spark, 500, seed=3, partitions=3)
+    assert sorted(a.select("key", "value").collect()) != [] and a.count() == 500
+    d = decoded(a)
+    assert d.filter("not decoded").count() == 0
+    stats = d.agg(F.min(F.col("age").cast("int")), F.max(F.col("age").cast("int")),
+                  F.collect_set("sex"), F.max(F.length("name"))).first()
+    assert 0 <= stats[0] and stats[1] <= 99 and set(stats[2]) <= {"男", "女"} and stats[3] == 1
+    assert sorted(a.select("offset", "key").collect()) == sorted(b.select("offset", "key").collect())

@@ -120,3 +120,10 @@ def test_six_points_three_pairs(spark, scratch):
     text_sink(t.labelled_lines(points, model).repartition(3), f"{scratch}/lab", "labelled_line")
     members = t.cluster_members(f"{scratch}/lab", df, 2).orderBy("line_id").collect()
     assert [m["task_id"] for m in members] == ["T5", "T6"]
+
+
+def test_status_mix_adds_up(spark, sf_small):
+    mix = t.task_cluster_status_mix(spark, sf_small).toPandas().sort_values("cluster")
+    centres = t.task_cluster_centers(spark, sf_small).toPandas().sort_values("cluster")
+    assert list(mix["n_tasks"]) == list(centres["n_points"])
+    assert (mix["n_status_0"] + mix["n_status_1"] <= mix["n_tasks"]).all()

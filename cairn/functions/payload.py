@@ -22,7 +22,12 @@ _DECODE_OPTIONS = {
 _ONE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
 
 
-def decode_person(key: Column | str) -> Column:
+def parse_person(key: Column | str) -> Column:
+    """The raw JSON parse of a person key (fields as text plus the malformed-input column)."""
+    return F.from_json(col_of(key), _DECODE_SCHEMA, _DECODE_OPTIONS)
+
+
+def decode_person(key: Column | str, parsed: Column | None = None) -> Column:
     """Decode a person key into struct<decoded, name, age, width, sex, reason>.
 
     The key must be one JSON object; strings may use single or double quotes.
@@ -30,9 +35,10 @@ def decode_person(key: Column | str) -> Column:
     key is NULL, empty or malformed, `decoded` is false, the fields are NULL and
     `reason` says why ('null_key', 'empty_key', 'malformed'); a decoded key that
     lacks a field has reason 'missing_field'; a complete one has reason NULL.
+    `parsed` may pass in a parse already computed with `parse_person`.
     """
     k = col_of(key)
-    parsed = F.from_json(k, _DECODE_SCHEMA, _DECODE_OPTIONS)
+    parsed = parse_person(k) if parsed is None else parsed
     ok = parsed.isNotNull() & parsed["_corrupt"].isNull() & k.rlike(_ONE_OBJECT)
     fields = [F.when(ok, parsed[f]).alias(f) for f in PERSON_FIELDS]
     missing = F.lit(False)

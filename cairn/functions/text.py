@@ -17,6 +17,17 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
+def evaluate_once(df, **exprs: Column):
+    """Add columns whose expressions are evaluated exactly once per row.
+
+    Filters on columns derived from an expensive expression (a split, a parse) are
+    normally pushed below the projection by substituting the expression, so it is
+    re-evaluated for every reference. Emitting the values from a one-row generator
+    turns them into plain attributes that later predicates read instead.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))
+
+
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

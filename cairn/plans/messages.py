@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.functions.payload import decode_person, digits_age, person_line
-from cairn.functions.text import code_points, format_utc, parse_utc_timestamp
+from cairn.functions.payload import decode_person, digits_age, parse_person, person_line
+from cairn.functions.text import code_points, evaluate_once, format_utc, parse_utc_timestamp
 from cairn.operators.relational import prior_running_max, top_k
 from cairn.session import run_dir
 from cairn.sources.messages import landed_message_stream
@@ -41,11 +41,15 @@ def messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def decoded(df: DataFrame, key: str = "key") -> DataFrame:
-    """Add `decoded`, `name`, `age`, `width`, `sex` and `reason` from the key payload."""
-    return (df.withColumn("_d", decode_person(key))
-              .select("*", *[F.col(f"_d.{f}").alias(f) for f in
-                             ("decoded", "name", "age", "width", "sex", "reason")])
-              .drop("_d"))
+    """Add `decoded`, `name`, `age`, `width`, `sex` and `reason` from the key payload.
+
+    The JSON is parsed once per message; every field and the filters read that result.
+    """
+    parsed = evaluate_once(df, _p=parse_person(key))
+    out = evaluate_once(parsed, _d=decode_person(key, F.col("_p")))
+    return (out.select("*", *[F.col(f"_d.{f}").alias(f) for f in
+                              ("decoded", "name", "age", "width", "sex", "reason")])
+               .drop("_p", "_d"))
 
 
 def decode_records(df: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cairn.functions.text import (drop_trailing_cr, finite_double, jvm_trim, parse_utc_timestamp,
-                                  split_keep_empty, strict_int, strict_long)
+from cairn.functions.text import (drop_trailing_cr, evaluate_once, finite_double, jvm_trim,
+                                  parse_utc_timestamp, split_keep_empty, strict_int, strict_long)
 
 # Names of the nine pipe-delimited task fields, in order.
 TASK_FIELDS = ("task_id", "lat", "lng", "price", "status", "district", "area", "created_at", "note")
@@ -25,7 +25,7 @@ def task_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     so a '|' inside a note starts a new field.
     """
     fields = split_keep_empty(drop_trailing_cr(F.col(value)), "|")
-    return lines.withColumn("fields", fields).withColumn("n_fields", F.size("fields"))
+    return evaluate_once(lines, fields=fields).withColumn("n_fields", F.size("fields"))
 
 
 def task_points(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -40,7 +40,7 @@ def task_points(lines: DataFrame, value: str = "value") -> DataFrame:
     reason = (F.when(F.col("n_fields") < 3, "too_few_fields")
               .when(F.col("lat").isNull(), "bad_latitude")
               .when(F.col("lng").isNull(), "bad_longitude"))
-    return (df.withColumn("lat", lat).withColumn("lng", lng)
+    return (evaluate_once(df, lat=lat, lng=lng)
               .withColumn("reason", reason)
               .withColumn("valid", F.col("reason").isNull())
               .withColumn("task_id", F.get(F.col("fields"), 0)))
@@ -81,11 +81,11 @@ def labeled_points(lines: DataFrame, value: str = "value", n_features: int = 2)
     'extra_comma', 'bad_label', 'bad_features'.
     """
     parts = split_keep_empty(F.col(value), ",")
-    df = lines.withColumn("_parts", parts)
+    df = evaluate_once(lines, _parts=parts)
     pieces = split_keep_empty(jvm_trim(F.get(F.col("_parts"), 1)), " ")
-    df = (df.withColumn("label", finite_double(jvm_trim(F.get(F.col("_parts"), 0))))
-            .withColumn("_pieces", pieces)
-            .withColumn("features", F.transform("_pieces", lambda p: finite_double(p))))
+    df = evaluate_once(df, label=finite_double(jvm_trim(F.get(F.col("_parts"), 0))), _pieces=pieces)
+    df = evaluate_once(df, _numbers=F.transform("_pieces", lambda p: finite_double(p)))
+    df = df.withColumnRenamed("_numbers", "features")
     good_features = ((F.size("_pieces") == n_features)
                      & F.forall("features", lambda x: x.isNotNull()))
     reason = (F.when(F.size("_parts") == 1, "no_comma")
@@ -107,8 +107,8 @@ def vectors(lines: DataFrame, value: str = "value") -> DataFrame:
     """
     pieces = split_keep_empty(jvm_trim(F.col(value)), " ")
     numbers = F.transform(pieces, lambda p: finite_double(p))
-    valid = F.forall(numbers, lambda x: x.isNotNull())
-    return (lines.withColumn("_numbers", numbers)
+    valid = F.forall("_numbers", lambda x: x.isNotNull())
+    return (evaluate_once(lines, _numbers=numbers)
                  .withColumn("valid", F.coalesce(valid, F.lit(False)))
                  .withColumn("features", F.when(F.col("valid"), F.col("_numbers")))
                  .drop("_numbers"))
@@ -122,10 +122,9 @@ def person_records(lines: DataFrame, value: str = "value") -> DataFrame:
     optional sign and digits fitting 64 bits. Reasons: 'too_few_fields', 'bad_age'.
     """
     parts = split_keep_empty(F.col(value), ",")
-    df = (lines.withColumn("_parts", parts)
-               .withColumn("name", F.get(F.col("_parts"), 0))
-               .withColumn("age_text", jvm_trim(F.get(F.col("_parts"), 1)))
-               .withColumn("age", strict_long(F.col("age_text"))))
+    df = evaluate_once(lines, _parts=parts)
+    df = evaluate_once(df, name=F.get(F.col("_parts"), 0), age_text=jvm_trim(F.get(F.col("_parts"), 1)))
+    df = evaluate_once(df, age=strict_long(F.col("age_text")))
     reason = (F.when(F.size("_parts") < 2, "too_few_fields")
               .when(F.col("age").isNull(), "bad_age"))
     return (df.withColumn("reason", reason)

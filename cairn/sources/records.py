@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cairn.functions.text import evaluate_once
+
 # One JSON object and nothing around it but white space.
 _ONE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
 
@@ -41,7 +43,7 @@ def parse_json_records(c: Column | str, schema: T.StructType = PERSON_SCHEMA) ->
 def person_json_records(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add `name`, `age` and `valid` to JSON person lines."""
     parsed = parse_json_records(value)
-    return (lines.withColumn("_p", parsed)
+    return (evaluate_once(lines, _p=parsed)
                  .select("*", F.col("_p.record.name").alias("name"), F.col("_p.record.age").alias("age"),
                          F.col("_p.valid").alias("valid"))
                  .drop("_p"))

@@ -33,12 +33,13 @@ def test_streaming_word_windows_match_batch(spark, sf_small):
 
 def test_micro_batch_counts_reset_every_batch(spark, scratch):
     # Two landed files of made-up lines, one per micro-batch.
-    spark.createDataFrame([(1, "a b a")], "line_id long, value string").write.parquet(f"{scratch}/in/f1")
-    spark.createDataFrame([(2, "a")], "line_id long, value string").write.parquet(f"{scratch}/in/f2")
+    spark.createDataFrame([(1, "a b a")], "line_id long, value string").coalesce(1).write.parquet(f"{scratch}/in/f1")
+    spark.createDataFrame([(2, "a")], "line_id long, value string").coalesce(1).write.parquet(f"{scratch}/in/f2")
     stream = (spark.readStream.schema("line_id long, value string").option("maxFilesPerTrigger", 1)
               .option("recursiveFileLookup", "true").parquet(f"{scratch}/in"))
     words.micro_batch_word_counts(stream, f"{scratch}/out", f"{scratch}/ck", trigger=None)
     got = sorted((r["batch_id"], r["word"], r["n"]) for r in spark.read.parquet(f"{scratch}/out").collect())
-    first = {w: n for b, w, n in got if b == 0}
-    assert len({b for b, _, _ in got}) == 2
-    assert first in ({"a": 2, "b": 1}, {"a": 1})
+    per_batch = {}
+    for b, w, n in got:
+        per_batch.setdefault(b, {})[w] = n
+    assert sorted(per_batch.values(), key=len) == [{"a": 1}, {"a": 2, "b": 1}]

@@ -182,7 +182,8 @@ PARQUET_OPTIONS_READ_SQL = 'SELECT key, value, topic, "partition", "offset", "ti
 
 def _stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return landed_message_stream(spark, base, file_glob="messages.parquet",
-                                 max_files_per_trigger=max_files_per_trigger)
+                                 max_files_per_trigger=max_files_per_trigger,
+                                 spread=spark.sparkContext.defaultParallelism)
 
 
 def decode_stream(stream: DataFrame, out: str, checkpoint: str, trigger: str | None = "1 second"):

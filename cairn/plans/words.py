@@ -98,7 +98,8 @@ def word_window_counts(spark: SparkSession, stream: DataFrame, batch_source: Dat
 
 
 def _word_streams(spark: SparkSession, base: str):
-    stream = landed_stream(spark, base, WORD_LINE_SCHEMA, file_glob="word_lines.parquet")
+    stream = landed_stream(spark, base, WORD_LINE_SCHEMA, file_glob="word_lines.parquet",
+                           spread=spark.sparkContext.defaultParallelism)
     return stream, read_table(spark, base, "word_lines")
 
 

@@ -66,26 +66,26 @@ def kafka_stream(spark: SparkSession, brokers: str, topic: str, **kwargs) -> Dat
 
 
 def landed_message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, spread: int | None = None) -> DataFrame:
     """A streaming DataFrame over message records landed as Parquet files in `folder`.
 
     Files are picked up once each, in arrival order; the checkpoint of the query
     remembers which were read, so a restart resumes without loss or repeats.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return landed_stream(spark, folder, MESSAGE_SCHEMA, file_glob, max_files_per_trigger, spread)
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: T.StructType | str, file_glob: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over any Parquet records landed in `folder` with a fixed schema."""
+                  max_files_per_trigger: int | None = None, spread: int | None = None) -> DataFrame:
+    """A streaming DataFrame over any Parquet records landed in `folder` with a fixed schema.
+
+    `spread` redistributes every micro-batch over that many tasks before the
+    per-row work, for landings of a few large files.
+    """
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(spread) if spread else stream

@@ -12,9 +12,24 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least `min_partitions` tasks (default: the session's parallelism).
+
+    A table stored as one file with one row group is read by a single task, so
+    every per-row parse after it would run on one core. Only such narrow scans are
+    redistributed; a scan that already has enough splits, as any large table does,
+    is returned untouched and costs no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_table(spark: SparkSession, base: str, name: str, spread_rows: bool = True) -> DataFrame:
     """Read table `name` from `base`; columns are pruned and filters pushed to the scan."""
-    return spark.read.parquet(table_path(base, name))
+    df = spark.read.parquet(table_path(base, name))
+    return spread(df) if spread_rows else df
 
 
 def parquet_scan(spark: SparkSession, path: str, options: dict[str, str] | None = None) -> DataFrame:

@@ -89,3 +89,16 @@ def landed_stream(spark: SparkSession, folder: str, schema: T.StructType | str,
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(folder)
     return stream.repartition(spread) if spread else stream
+
+
+def text_line_stream(spark: SparkSession, folder: str, line_sep: str = "\n",
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of text lines (column `value`) from files arriving in `folder`.
+
+    It has the schema of a socket line source but is replayable from its
+    checkpoint and reads files in parallel.
+    """
+    reader = spark.readStream.option("lineSep", line_sep)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(folder)

@@ -39,3 +39,18 @@ def test_vectors_any_length(spark):
 
 def test_schema_from_names():
     assert [f.name for f in schema_from_names("name age").fields] == ["name", "age"]
+
+
+def test_text_line_stream_counts_words(spark, scratch):
+    from cairn.plans.words import micro_batch_word_counts
+    from cairn.sources.messages import text_line_stream
+    import os
+    # Made-up text files landed in a folder.
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.txt", "w") as f:
+        f.write("a b a\nb\n")
+    words_out = f"{scratch}/out"
+    micro_batch_word_counts(text_line_stream(spark, f"{scratch}/in", max_files_per_trigger=1), words_out,
+                            f"{scratch}/ck", trigger=None)
+    got = {r["word"]: r["n"] for r in spark.read.parquet(words_out).collect()}
+    assert got == {"a": 2, "b": 2}

@@ -65,24 +65,27 @@ def batch_folder(out: str, batch_id: int) -> str:
     return os.path.join(out, f"batch_id={batch_id}")
 
 
-def final_watermark(query: StreamingQuery) -> dt.datetime:
-    """The event-time watermark the last batch of `query` ran with (UTC)."""
+def final_watermark(query: StreamingQuery) -> dt.datetime | None:
+    """The event-time watermark the last batch of `query` ran with (UTC); None if no batch ran."""
     progress = query.lastProgress
     if not progress:
-        raise RuntimeError("the query has made no progress yet")
+        return None
     text = (progress.get("eventTime") or {}).get("watermark", "1970-01-01T00:00:00.000Z")
     return dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
 
 
 def close_open_windows(batch_source: DataFrame, build: Callable[[DataFrame], DataFrame], time_col: str,
-                       watermark: dt.datetime, window_length: str, end_col: str = "window_end") -> DataFrame:
+                       watermark: dt.datetime | None, window_length: str, end_col: str = "window_end") -> DataFrame:
     """Windows the append-mode stream still holds open at `watermark`, computed in batch.
 
     An append-mode aggregation emits a window only once the watermark passes its end;
     at the end of a bounded replay the last windows are still open. They are exactly
     the windows ending after the watermark, and only rows at most one window length
-    before it can fall in them, so this reads just that slice of the source.
+    before it can fall in them, so this reads just that slice of the source. With
+    no watermark (no batch ran) every window is still open.
     """
+    if watermark is None:
+        return build(batch_source)
     since = F.lit(watermark) - F.expr(f"INTERVAL {window_length}")
     recent = batch_source.filter(F.col(time_col) >= since)
     return build(recent).filter(F.col(end_col) > F.lit(watermark))

@@ -43,3 +43,12 @@ def test_micro_batch_counts_reset_every_batch(spark, scratch):
     for b, w, n in got:
         per_batch.setdefault(b, {})[w] = n
     assert sorted(per_batch.values(), key=len) == [{"a": 1}, {"a": 2, "b": 1}]
+
+
+def test_window_counts_on_empty_input(spark, scratch):
+    # An empty landing folder: the stream runs no batch, every window comes from the batch pass.
+    empty = spark.createDataFrame([], words.WORD_LINE_SCHEMA)
+    empty.write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(words.WORD_LINE_SCHEMA).parquet(f"{scratch}/in")
+    got = words.word_window_counts(spark, stream, empty, "1 minute")
+    assert got.count() == 0

@@ -347,13 +347,14 @@ def window_text_lines(df: DataFrame, size: str = "10 seconds", slide: str = "1 s
 
 
 def message_window_text_sink(spark: SparkSession, base: str, size: str = "10 seconds", slide: str = "1 second",
-                             trigger: str | None = None, writers: int = 64) -> DataFrame:
+                             trigger: str | None = None, writers: int | None = None) -> DataFrame:
     """Write each window's messages as text, one folder per window end, and read them back.
 
-    Lines are hash-partitioned by window end over `writers` tasks, so each folder is
-    written by one task (one file per folder per batch) and folders are written in
-    parallel.
+    Lines are hash-partitioned by window end over `writers` tasks (default: the
+    session's shuffle partitions), so each folder is written by one task (one file
+    per folder per batch) and folders are written in parallel.
     """
+    writers = writers or int(spark.conf.get("spark.sql.shuffle.partitions"))
     work = run_dir(spark, "message-window-text")
     out = f"{work}/out"
     lines = window_text_lines(_stream(spark, base), size, slide).repartition(writers, "window_end")

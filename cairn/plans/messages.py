@@ -270,7 +270,8 @@ def message_minute_stats(spark: SparkSession, base: str, lateness: str = MESSAGE
     """Per minute of message time and sex: decoded messages and average digit age (streaming)."""
     work = run_dir(spark, "message-minute")
     out = windowed_aggregate(_stream(spark, base), messages(spark, base), _minute_stats, "timestamp",
-                             lateness, "1 minute", f"{work}/out", f"{work}/checkpoint", trigger)
+                             lateness, "1 minute", f"{work}/out", f"{work}/checkpoint", trigger,
+                             keys=["window_start", "sex"])
     return out.select("window_start", "sex", "n", "avg_age")
 
 

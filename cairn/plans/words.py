@@ -94,7 +94,8 @@ def word_window_counts(spark: SparkSession, stream: DataFrame, batch_source: Dat
     """Word counts per event-time window of arrival, as an append-mode streaming aggregate."""
     work = run_dir(spark, name)
     return windowed_aggregate(stream, batch_source, _word_windows(size, slide), "arrived_at", lateness, size,
-                              out=f"{work}/out", checkpoint=f"{work}/checkpoint", trigger=trigger)
+                              out=f"{work}/out", checkpoint=f"{work}/checkpoint", trigger=trigger,
+                              keys=["window_start", "word"])
 
 
 def _word_streams(spark: SparkSession, base: str):

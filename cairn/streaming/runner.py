@@ -75,36 +75,43 @@ def final_watermark(query: StreamingQuery) -> dt.datetime | None:
 
 
 def close_open_windows(batch_source: DataFrame, build: Callable[[DataFrame], DataFrame], time_col: str,
-                       watermark: dt.datetime | None, window_length: str, end_col: str = "window_end") -> DataFrame:
-    """Windows the append-mode stream still holds open at `watermark`, computed in batch.
-
-    An append-mode aggregation emits a window only once the watermark passes its end;
-    at the end of a bounded replay the last windows are still open. They are exactly
-    the windows ending after the watermark, and only rows at most one window length
-    before it can fall in them, so this reads just that slice of the source. With
-    no watermark (no batch ran) every window is still open.
+                       emitted: DataFrame, window_length: str, keys: list[str],
+                       end_col: str = "window_end") -> DataFrame:
+    """Windows an append-mode stream has not emitted yet, computed in batch.
+
+    An append-mode aggregation emits each window once, when the watermark passes its
+    end, so every window is either emitted (and final) or still open. Open windows
+    end after the watermark, which is at least the latest emitted end, so their rows
+    are no older than that end minus one window length: only that slice of the
+    source is aggregated, and windows already emitted are removed by a NULL-safe
+    anti-join on `keys`.
     """
-    if watermark is None:
+    latest = emitted.agg(F.max(end_col)).first()[0]
+    if latest is None:
         return build(batch_source)
-    since = F.lit(watermark) - F.expr(f"INTERVAL {window_length}")
-    recent = batch_source.filter(F.col(time_col) >= since)
-    return build(recent).filter(F.col(end_col) > F.lit(watermark))
+    since = F.lit(latest) - F.expr(f"INTERVAL {window_length}")
+    computed = build(batch_source.filter(F.col(time_col) >= since)).alias("c")
+    done = emitted.filter(F.col(end_col) > since).select(*keys).alias("e")
+    cond = [F.col(f"c.{k}").eqNullSafe(F.col(f"e.{k}")) for k in keys]
+    return computed.join(done, cond, "left_anti")
 
 
 def windowed_aggregate(stream: DataFrame, batch_source: DataFrame, build: Callable[[DataFrame], DataFrame],
                        time_col: str, lateness: str, window_length: str, out: str, checkpoint: str,
-                       trigger: str | None = None) -> DataFrame:
+                       trigger: str | None = None, keys: list[str] | None = None) -> DataFrame:
     """Run an event-time window aggregation as an append-mode stream and return all windows.
 
     `build` turns a DataFrame of source rows into aggregated rows carrying
-    `window_start` and `window_end`; it is applied to the watermarked stream and,
-    for the windows still open when a bounded replay ends, to a slice of the
-    batch source. Each window is written once, when it is final.
+    `window_start` and `window_end` plus the grouping `keys` (default: just
+    `window_start`); it is applied to the watermarked stream and, for the windows
+    still open when a bounded replay ends, to a slice of the batch source. Each
+    window is written once, when it is final; a restarted run resumes from the
+    checkpoint.
     """
     agg = build(stream.withWatermark(time_col, lateness))
-    query = parquet_sink(agg, out, checkpoint, mode="append", trigger=trigger)
+    parquet_sink(agg, out, checkpoint, mode="append", trigger=trigger)
     emitted = stream.sparkSession.read.schema(agg.schema).parquet(out)
     if trigger is not None:
         return emitted
-    tail = close_open_windows(batch_source, build, time_col, final_watermark(query), window_length)
+    tail = close_open_windows(batch_source, build, time_col, emitted, window_length, keys or ["window_start"])
     return emitted.unionByName(tail)

@@ -52,3 +52,32 @@ def test_window_counts_on_empty_input(spark, scratch):
     stream = spark.readStream.schema(words.WORD_LINE_SCHEMA).parquet(f"{scratch}/in")
     got = words.word_window_counts(spark, stream, empty, "1 minute")
     assert got.count() == 0
+
+
+def test_window_counts_resume_after_stop(spark, sf_small, scratch):
+    import time
+
+    from pyspark.sql import functions as F
+
+    from cairn.sources.messages import landed_stream
+    from cairn.sources.tables import read_table
+    from cairn.streaming.runner import parquet_sink, windowed_aggregate
+
+    lines = read_table(spark, sf_small, "word_lines")
+    middle = lines.agg(F.percentile_approx("arrived_at", 0.5)).first()[0]
+    lines.filter(F.col("arrived_at") < middle).coalesce(1).write.parquet(f"{scratch}/in")
+    time.sleep(1.5)
+    lines.filter(F.col("arrived_at") >= middle).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+
+    def stream():
+        return landed_stream(spark, f"{scratch}/in", words.WORD_LINE_SCHEMA, max_files_per_trigger=1)
+
+    build = words._word_windows("1 minute")
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    first = parquet_sink(build(stream().withWatermark("arrived_at", words.WORD_LATENESS)), out, ck, trigger="1 second")
+    while not first.recentProgress or first.recentProgress[-1]["numInputRows"] == 0:
+        time.sleep(0.2)
+    first.stop()
+    resumed = windowed_aggregate(stream(), lines, build, "arrived_at", words.WORD_LATENESS, "1 minute", out, ck,
+                                 keys=["window_start", "word"])
+    assert_same_rows(resumed.select("window_start", "word", "n"), duck(words.WORD_MINUTE_COUNT_SQL, sf_small))

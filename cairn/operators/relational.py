@@ -79,3 +79,31 @@ def prior_running_max(df: DataFrame, group: str, order: str, value: str, out: st
     within = Window.partitionBy(group, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     joined = blocked.withColumn("_run", F.max(value).over(within)).join(earlier, [group, "_blk"], "left")
     return joined.withColumn(out, F.greatest("_prior", "_run")).drop("_blk", "_prior", "_run")
+
+
+def sessions(df: DataFrame, key: str, time_col: str, gap_seconds: int, block_seconds: int = 86400) -> DataFrame:
+    """Group each key's rows into sessions: a gap of more than `gap_seconds` between
+    consecutive rows (by time) starts a new session.
+
+    Returns key, session_start, session_end (time of the last row) and n. Rows are
+    first sessionized inside (key, time block) groups, so a hot key costs one block
+    of rows per task. The local sessions are then merged across block edges with a
+    window per key; sessions are separated by more than the gap, so a key has at
+    most (time span / gap + 1) of them, however many rows it holds.
+    """
+    secs = F.unix_micros(F.col(time_col)) / F.lit(1e6)
+    rows = df.select(F.col(key).alias("_k"), F.col(time_col).alias("_t"),
+                     F.floor(secs / F.lit(block_seconds)).alias("_b"))
+    in_block = Window.partitionBy("_k", "_b").orderBy("_t")
+    gap = (F.unix_micros("_t") - F.unix_micros(F.lag("_t").over(in_block))) / F.lit(1e6)
+    rows = rows.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
+    rows = rows.withColumn("_local", F.sum("_new").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+    local = rows.groupBy("_k", "_b", "_local").agg(F.min("_t").alias("_s"), F.max("_t").alias("_e"),
+                                                  F.count(F.lit(1)).alias("_n"))
+    per_key = Window.partitionBy("_k").orderBy("_s")
+    between = (F.unix_micros("_s") - F.unix_micros(F.lag("_e").over(per_key))) / F.lit(1e6)
+    local = local.withColumn("_new", F.when(between.isNull() | (between > gap_seconds), 1).otherwise(0))
+    local = local.withColumn("_sid", F.sum("_new").over(per_key.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = local.groupBy("_k", "_sid").agg(F.min("_s").alias("session_start"), F.max("_e").alias("session_end"),
+                                            F.sum("_n").alias("n"))
+    return merged.select(F.col("_k").alias(key), "session_start", "session_end", "n")

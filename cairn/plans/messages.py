@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.payload import decode_person, digits_age, parse_person, person_line
 from cairn.functions.text import code_points, evaluate_once, format_utc, parse_utc_timestamp
-from cairn.operators.relational import prior_running_max, top_k
+from cairn.operators.relational import prior_running_max, sessions, top_k
 from cairn.session import run_dir
 from cairn.sources.messages import landed_message_stream
 from cairn.sources.tables import parquet_scan, read_table, table_path
@@ -410,3 +410,25 @@ def message_console_preview(spark: SparkSession, base: str, n: int = 20, trigger
     console_preview_stream(_stream(spark, base), f"{work}/out", f"{work}/checkpoint", n, trigger)
     return spark.read.parquet(f"{work}/out").drop("batch_id")
 
+
+
+def message_name_sessions(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
+    """Per person name, sessions of decoded messages: more than `gap_minutes` of message
+    time between consecutive messages of a name starts a new session.
+
+    One row per session: name, session_start, session_end (its last message) and
+    n_messages. Messages without a decoded name are left out.
+    """
+    d = decoded(messages(spark, base)).filter(F.col("decoded") & F.col("name").isNotNull())
+    out = sessions(d, "name", "timestamp", gap_minutes * 60)
+    return out.select("name", "session_start", "session_end", F.col("n").alias("n_messages"))
+
+
+MESSAGE_NAME_SESSIONS_SQL = """
+SELECT name, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_messages FROM (
+  SELECT name, ts, sum(new) OVER (PARTITION BY name ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM (
+    SELECT name, ts, CASE WHEN prev IS NULL OR (epoch_us(ts) - epoch_us(prev)) / 1e6 > 1800 THEN 1 ELSE 0 END AS new
+    FROM (SELECT name, "timestamp" AS ts, lag("timestamp") OVER (PARTITION BY name ORDER BY "timestamp") AS prev
+          FROM (""" + _DUCK_FIELDS + """) WHERE ok AND name IS NOT NULL)))
+GROUP BY name, sid
+"""

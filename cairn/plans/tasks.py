@@ -176,29 +176,34 @@ def task_cluster_members_job(spark: SparkSession, base: str, cluster: int = 2, l
     return members
 
 
-def _assigned(spark: SparkSession, base: str) -> tuple[DataFrame, ClusterModel]:
+def _model(spark: SparkSession, points: DataFrame, model_path: str | None) -> ClusterModel:
+    """The saved model at `model_path` (as written by the clustering job), else a fresh fit."""
+    return ClusterModel.load(spark, model_path) if model_path else fit_task_model(points)
+
+
+def _assigned(spark: SparkSession, base: str, model_path: str | None = None) -> tuple[DataFrame, ClusterModel]:
     points = task_points_of(spark, base)
-    model = fit_task_model(points)
+    model = _model(spark, points, model_path)
     return model.assign(points), model
 
 
-def task_cluster_centers(spark: SparkSession, base: str) -> DataFrame:
+def task_cluster_centers(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Centre and size of each of the three task clusters."""
-    assigned, model = _assigned(spark, base)
+    assigned, model = _assigned(spark, base, model_path)
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_points"))
     return sizes.select("cluster", model.centre_coordinate("cluster", 0).alias("center_lat"),
                         model.centre_coordinate("cluster", 1).alias("center_lng"), "n_points")
 
 
-def task_cluster_cost(spark: SparkSession, base: str) -> DataFrame:
+def task_cluster_cost(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Number of valid points and their summed squared distance to the nearest centre."""
     points = task_points_of(spark, base)
-    return fit_task_model(points).cost(points)
+    return _model(spark, points, model_path).cost(points)
 
 
-def cluster_group_collect(spark: SparkSession, base: str) -> DataFrame:
+def cluster_group_collect(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Task ids of each cluster gathered into one list sorted by code point."""
-    assigned, _ = _assigned(spark, base)
+    assigned, _ = _assigned(spark, base, model_path)
     grouped = group_collect(assigned, "cluster", "task_id", out="task_ids", count_col="n_tasks")
     return grouped.select("cluster", "n_tasks", "task_ids")
 
@@ -209,15 +214,15 @@ def _with_centre_km(assigned: DataFrame, model: ClusterModel) -> DataFrame:
     return assigned.withColumn("km", km)
 
 
-def task_center_distance(spark: SparkSession, base: str) -> DataFrame:
+def task_center_distance(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Each valid task with its cluster and its great-circle distance to the cluster centre."""
-    assigned, model = _assigned(spark, base)
+    assigned, model = _assigned(spark, base, model_path)
     return _with_centre_km(assigned, model).select("line_id", "cluster", "km")
 
 
-def task_cluster_summary(spark: SparkSession, base: str) -> DataFrame:
+def task_cluster_summary(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Per cluster: size, centre and mean great-circle distance of its tasks to the centre."""
-    assigned, model = _assigned(spark, base)
+    assigned, model = _assigned(spark, base, model_path)
     agg = _with_centre_km(assigned, model).groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n_tasks"), F.avg("km").alias("avg_km"))
     return agg.select("cluster", "n_tasks", model.centre_coordinate("cluster", 0).alias("center_lat"),
@@ -252,9 +257,9 @@ def valid_vector_points(vector_lines: DataFrame) -> DataFrame:
     return ok.select("line_id", F.col("features")[0].alias("lat"), F.col("features")[1].alias("lng"))
 
 
-def point_cluster_predict(spark: SparkSession, base: str) -> DataFrame:
+def point_cluster_predict(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Assign new points to the nearest centre of the task clustering model."""
-    model = fit_task_model(task_points_of(spark, base))
+    model = _model(spark, task_points_of(spark, base), model_path)
     return model.assign(valid_vector_points(read_table(spark, base, "vector_lines"))) \
                 .select("line_id", "lat", "lng", "cluster")
 

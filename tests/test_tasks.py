@@ -127,3 +127,13 @@ def test_status_mix_adds_up(spark, sf_small):
     centres = t.task_cluster_centers(spark, sf_small).toPandas().sort_values("cluster")
     assert list(mix["n_tasks"]) == list(centres["n_points"])
     assert (mix["n_status_0"] + mix["n_status_1"] <= mix["n_tasks"]).all()
+
+
+def test_reports_reuse_saved_model(spark, sf_small, scratch):
+    _, model, _ = t.run_task_clustering(spark, sf_small, labelled_out=f"{scratch}/lab", model_path=f"{scratch}/m",
+                                        report=False)
+    fresh = t.task_cluster_summary(spark, sf_small).toPandas().sort_values("cluster").reset_index(drop=True)
+    saved = t.task_cluster_summary(spark, sf_small, model_path=f"{scratch}/m").toPandas().sort_values(
+        "cluster").reset_index(drop=True)
+    assert fresh.equals(saved)
+    assert t.task_cluster_cost(spark, sf_small, model_path=f"{scratch}/m").first()["n_points"] > 0

@@ -13,6 +13,7 @@ def test_kafka_options():
 
 
 def test_split_and_trim(spark):
+    # Values made up for the test: trailing empty fields and control characters.
     df = spark.createDataFrame([("a|b||",), ("\t x \x00",)], "v string")
     row = df.select(split_keep_empty("v", "|").alias("k"), split_drop_trailing_empty("v", "|").alias("d"),
                     jvm_trim("v").alias("t")).collect()
@@ -31,6 +32,7 @@ def test_labeled_points_reasons(spark):
 
 
 def test_vectors_any_length(spark):
+    # Vector lines made up for the test.
     rows = [(1, "1 2 3"), (2, "1  2"), (3, ""), (4, "1 x")]
     got = {r["line_id"]: (r["valid"], r["features"]) for r in
            vectors(spark.createDataFrame(rows, "line_id long, value string")).collect()}

@@ -18,12 +18,15 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A table stored as one file with one row group is read by a single task, so
     every per-row parse after it would run on one core. Only such narrow scans are
     redistributed; a scan that already has enough splits, as any large table does,
-    is returned untouched and costs no shuffle.
+    is returned untouched and costs no shuffle. A session that does not expose the
+    scan's partition count (Spark Connect) reads it as is.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
         return df
-    return df.repartition(target)
+    return df if current >= target else df.repartition(target)
 
 
 def read_table(spark: SparkSession, base: str, name: str, spread_rows: bool = True) -> DataFrame:

@@ -9,6 +9,7 @@ by ascending centre latitude, then longitude.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,23 +130,28 @@ def run_task_clustering(spark: SparkSession, base: str, labelled_out: str | None
     work = run_dir(spark, "task-clustering")
     labelled_out = labelled_out or f"{work}/labelled"
     model_path = model_path or f"{work}/model"
-    quarantine_sink(task_line_quarantine(spark, base), quarantine_out or f"{work}/quarantine")
-    points = task_points_of(spark, base)
-    model = fit_task_model(points, k, max_iter, seed)
-    model.save(spark, model_path)
-    labelled = labelled_lines(points, model)
-    text_sink(labelled, labelled_out, "labelled_line")
-    if report:
-        cost = model.cost(points).first()
-        print("cluster centres:", [list(c) for c in model.centres])
-        print("sum of squared distances:", cost["cost"], "over", cost["n_points"], "points")
+    parsed = parsed_task_lines(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected = parsed.filter(~F.col("valid")).select("line_id", "value", "reason")
+        quarantine_sink(rejected, quarantine_out or f"{work}/quarantine")
+        points = parsed.filter("valid").select("line_id", "value", "task_id", "lat", "lng")
+        model = fit_task_model(points, k, max_iter, seed)
+        model.save(spark, model_path)
+        text_sink(labelled_lines(points, model), labelled_out, "labelled_line")
+        if report:
+            cost = model.cost(points).first()
+            print("cluster centres:", [list(c) for c in model.centres])
+            print("sum of squared distances:", cost["cost"], "over", cost["n_points"], "points")
+    finally:
+        parsed.unpersist()
+    labelled = labelled_lines(task_points_of(spark, base), model)
     return labelled.select("line_id", "cluster", "labelled_line"), model, labelled_out
 
 
 def task_clustering_job(spark: SparkSession, base: str, labelled_out: str | None = None,
                         model_path: str | None = None) -> DataFrame:
     """Cluster task coordinates into three groups and write every valid line with its cluster."""
-    labelled, _, out = run_task_clustering(spark, base, labelled_out, model_path)
+    labelled, _, _ = run_task_clustering(spark, base, labelled_out, model_path)
     return labelled
 
 

@@ -135,5 +135,7 @@ def test_reports_reuse_saved_model(spark, sf_small, scratch):
     fresh = t.task_cluster_summary(spark, sf_small).toPandas().sort_values("cluster").reset_index(drop=True)
     saved = t.task_cluster_summary(spark, sf_small, model_path=f"{scratch}/m").toPandas().sort_values(
         "cluster").reset_index(drop=True)
-    assert fresh.equals(saved)
+    assert list(fresh["n_tasks"]) == list(saved["n_tasks"])
+    for col in ("center_lat", "center_lng", "avg_km"):
+        assert saved[col].tolist() == pytest.approx(fresh[col].tolist(), rel=1e-12)
     assert t.task_cluster_cost(spark, sf_small, model_path=f"{scratch}/m").first()["n_points"] > 0

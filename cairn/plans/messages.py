@@ -37,7 +37,7 @@ _DUCK_FIELDS = """
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "messages")
+    return read_table(spark, base, "messages", spread_rows=True)
 
 
 def decoded(df: DataFrame, key: str = "key") -> DataFrame:

@@ -28,7 +28,7 @@ _DUCK_PEOPLE = """
 
 
 def person_lines(spark: SparkSession, base: str) -> DataFrame:
-    return person_records(read_table(spark, base, "person_lines"))
+    return person_records(read_table(spark, base, "person_lines", spread_rows=True))
 
 
 def people_text_job(spark: SparkSession, base: str, low: int = 3, high: int = 99,
@@ -65,7 +65,7 @@ SELECT line_id, value, reason FROM (
 def people_dynamic_schema_job(spark: SparkSession, base: str, names: str = "name age") -> DataFrame:
     """Load person lines under a schema of string columns built from a list of names."""
     schema = schema_from_names(names)
-    return records_under_schema(read_table(spark, base, "person_lines"), schema)
+    return records_under_schema(read_table(spark, base, "person_lines", spread_rows=True), schema)
 
 
 PEOPLE_DYNAMIC_SCHEMA_JOB_SQL = "SELECT line_id, name, age_text AS age FROM (" + _DUCK_PEOPLE + ") WHERE np >= 2"
@@ -83,7 +83,7 @@ PEOPLE_ROW_MAP_SQL = ("SELECT line_id, MAP {'name': name, 'age': CAST(age AS VAR
 
 
 def person_json_lines(spark: SparkSession, base: str) -> DataFrame:
-    return person_json_records(read_table(spark, base, "person_json"))
+    return person_json_records(read_table(spark, base, "person_json", spread_rows=True))
 
 
 def people_json_read_job(spark: SparkSession, base: str, quarantine_out: str | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ GD_MAX_STEPS = 100
 
 
 def parsed_regression_lines(spark: SparkSession, base: str) -> DataFrame:
-    return labeled_points(read_table(spark, base, "regression_lines"))
+    return labeled_points(read_table(spark, base, "regression_lines", spread_rows=True))
 
 
 def training_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -30,7 +30,7 @@ TASK_SEED = 7
 
 
 def parsed_task_lines(spark: SparkSession, base: str) -> DataFrame:
-    return task_points(read_table(spark, base, "task_lines"))
+    return task_points(read_table(spark, base, "task_lines", spread_rows=True))
 
 
 def task_points_of(spark: SparkSession, base: str) -> DataFrame:
@@ -79,7 +79,7 @@ SELECT line_id, value, reason FROM (
 
 def task_line_typed_scan(spark: SparkSession, base: str) -> DataFrame:
     """Every task line as nine named, typed fields plus whether it can be clustered."""
-    return task_records(read_table(spark, base, "task_lines"))
+    return task_records(read_table(spark, base, "task_lines", spread_rows=True))
 
 
 TASK_LINE_TYPED_SCAN_SQL = """
@@ -266,13 +266,13 @@ def valid_vector_points(vector_lines: DataFrame) -> DataFrame:
 def point_cluster_predict(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Assign new points to the nearest centre of the task clustering model."""
     model = _model(spark, task_points_of(spark, base), model_path)
-    return model.assign(valid_vector_points(read_table(spark, base, "vector_lines"))) \
+    return model.assign(valid_vector_points(read_table(spark, base, "vector_lines", spread_rows=True))) \
                 .select("line_id", "lat", "lng", "cluster")
 
 
 def vector_line_parse(spark: SparkSession, base: str) -> DataFrame:
     """Space-separated numeric vectors of any length, with a validity flag."""
-    return vectors(read_table(spark, base, "vector_lines")).select("line_id", "features", "valid")
+    return vectors(read_table(spark, base, "vector_lines", spread_rows=True)).select("line_id", "features", "valid")
 
 
 VECTOR_LINE_PARSE_SQL = """
@@ -330,7 +330,7 @@ def task_cluster_status_mix(spark: SparkSession, base: str) -> DataFrame:
     Profiles what each location group holds; status and price come from the typed
     fields of the same lines (NULL when unparsable, and then not counted).
     """
-    records = task_records(read_table(spark, base, "task_lines")).filter("valid")
+    records = task_records(read_table(spark, base, "task_lines", spread_rows=True)).filter("valid")
     model = fit_task_model(records.select("lat", "lng"))
     assigned = model.assign(records)
     return assigned.groupBy("cluster").agg(

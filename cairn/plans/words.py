@@ -38,7 +38,7 @@ def count_words(lines: DataFrame, value: str = "value", by: tuple[str, ...] = ()
 
 def word_count(spark: SparkSession, base: str) -> DataFrame:
     """Count each distinct word over all text lines."""
-    return count_words(read_table(spark, base, "word_lines"))
+    return count_words(read_table(spark, base, "word_lines", spread_rows=True))
 
 
 WORD_COUNT_SQL = """
@@ -51,7 +51,7 @@ GROUP BY word
 
 def word_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Explode text lines into one row per word with its position."""
-    return tokens(read_table(spark, base, "word_lines"))
+    return tokens(read_table(spark, base, "word_lines", spread_rows=True))
 
 
 WORD_TOKENS_SQL = """
@@ -63,7 +63,7 @@ FROM (SELECT line_id, list_filter(string_split(value, ' '), lambda x: x <> '') A
 
 def word_top_k(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The k most frequent words, ranked by count descending then word ascending."""
-    counts = count_words(read_table(spark, base, "word_lines"))
+    counts = count_words(read_table(spark, base, "word_lines", spread_rows=True))
     return top_k(counts, [F.col("n").desc(), F.col("word").asc()], k).select("rank", "word", "n")
 
 
@@ -101,7 +101,7 @@ def word_window_counts(spark: SparkSession, stream: DataFrame, batch_source: Dat
 def _word_streams(spark: SparkSession, base: str):
     stream = landed_stream(spark, base, WORD_LINE_SCHEMA, file_glob="word_lines.parquet",
                            spread=spark.sparkContext.defaultParallelism)
-    return stream, read_table(spark, base, "word_lines")
+    return stream, read_table(spark, base, "word_lines", spread_rows=True)
 
 
 def word_minute_count(spark: SparkSession, base: str, lateness: str = WORD_LATENESS,

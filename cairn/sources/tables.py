@@ -29,8 +29,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df if current >= target else df.repartition(target)
 
 
-def read_table(spark: SparkSession, base: str, name: str, spread_rows: bool = True) -> DataFrame:
-    """Read table `name` from `base`; columns are pruned and filters pushed to the scan."""
+def read_table(spark: SparkSession, base: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """Read table `name` from `base`; columns are pruned and filters pushed to the scan.
+
+    `spread_rows` spreads a narrow scan before per-row parsing (see `spread`).
+    """
     df = spark.read.parquet(table_path(base, name))
     return spread(df) if spread_rows else df
 

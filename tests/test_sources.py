@@ -1,7 +1,6 @@
 from cairn.sources.messages import DEFAULT_PRODUCER_SETTINGS, kafka_reader_options, kafka_writer_options
 from cairn.sources.lines import labeled_points, schema_from_names, vectors
 from cairn.functions.text import jvm_trim, split_drop_trailing_empty, split_keep_empty
-from pyspark.sql import functions as F
 
 
 def test_kafka_options():

@@ -8,7 +8,6 @@ as '1 second' runs until stopped.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 from collections.abc import Callable
 
@@ -65,15 +64,6 @@ def batch_folder(out: str, batch_id: int) -> str:
     return os.path.join(out, f"batch_id={batch_id}")
 
 
-def final_watermark(query: StreamingQuery) -> dt.datetime | None:
-    """The event-time watermark the last batch of `query` ran with (UTC); None if no batch ran."""
-    progress = query.lastProgress
-    if not progress:
-        return None
-    text = (progress.get("eventTime") or {}).get("watermark", "1970-01-01T00:00:00.000Z")
-    return dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
-
-
 def close_open_windows(batch_source: DataFrame, build: Callable[[DataFrame], DataFrame], time_col: str,
                        emitted: DataFrame, window_length: str, keys: list[str],
                        end_col: str = "window_end") -> DataFrame:

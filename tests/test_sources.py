@@ -55,3 +55,30 @@ def test_text_line_stream_counts_words(spark, scratch):
                             f"{scratch}/ck", trigger=None)
     got = {r["word"]: r["n"] for r in spark.read.parquet(words_out).collect()}
     assert got == {"a": 2, "b": 2}
+
+
+def test_kafka_envelope_casts_binary_payloads(spark):
+    import datetime as dt
+
+    from cairn.sources.messages import MESSAGE_SCHEMA, kafka_envelope
+    # A made-up record shaped like the Kafka source's rows (binary key and value).
+    ts = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    raw = spark.createDataFrame([(bytearray("{'name':'王'}".encode()), None, "t", 0, 5, ts, 0)],
+                                "key binary, value binary, topic string, partition int, offset long, "
+                                "timestamp timestamp, timestampType int")
+    out = kafka_envelope(raw)
+    assert out.schema == MESSAGE_SCHEMA
+    row = out.first()
+    assert row["key"] == "{'name':'王'}" and row["value"] is None and row["offset"] == 5
+
+
+def test_typed_json_scan(spark, scratch):
+    import os
+
+    from cairn.sources.records import PERSON_SCHEMA, json_typed_scan
+    # Made-up JSON person lines, one with an extra field and one without an age.
+    os.makedirs(f"{scratch}/people")
+    with open(f"{scratch}/people/part.json", "w") as f:
+        f.write('{"name":"Bo","age":3}\n{"age":4,"name":"Cy","city":"x"}\n{"name":"Di"}\n')
+    rows = sorted(tuple(r) for r in json_typed_scan(spark, f"{scratch}/people", PERSON_SCHEMA).collect())
+    assert rows == [("Bo", 3), ("Cy", 4), ("Di", None)]

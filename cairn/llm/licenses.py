@@ -9,62 +9,65 @@ expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ASCII characters that are neither letters nor digits separate words; all others form them.
 _SEPARATOR = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATOR}]+"
 _GAP = f"[{_SEPARATOR}]+"
 
 #: Phrases whose words must follow one another, with their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Licences: label, SPDX identifier, what its name looks like, a keyword of the name, its page.
+#: Licences: label, SPDX identifier, what its names look like by a keyword of each, its page.
 LICENCES = [
-    ("mit", "MIT", r"(?:the )?(?:mit|expat)", "mi", "opensource.org/licenses/mit"),
-    ("mit-0", "MIT-0", r"mit no attribution", "no attribution", "opensource.org/licenses/mit-0"),
-    ("apache-1", r"Apache-1\.[01]", r"apache(?: software)? license,? (?:version )?1(?:\.[01])?", "apache", "apache.org/licenses/license-1"),
-    ("apache-2", r"Apache-2\.0", r"apache(?: software)? license,? (?:version )?2(?:\.0)?", "apache", "apache.org/licenses/license-2.0"),
-    ("bsd-2-clause", "BSD-2-Clause", r"(?:bsd 2[- ]clause|simplified bsd|freebsd)", "bsd", "opensource.org/licenses/bsd-2-clause"),
-    ("bsd-3-clause", "BSD-3-Clause", r"(?:bsd 3[- ]clause|new bsd|modified bsd)", "bsd", "opensource.org/licenses/bsd-3-clause"),
-    ("bsd-4-clause", "BSD-4-Clause", r"(?:bsd 4[- ]clause|original bsd)", "bsd", "spdx.org/licenses/bsd-4-clause"),
-    ("gpl-1", r"GPL-1\.0(?:-only|-or-later)?", r"(?:gnu )?(?:general public license|gpl),? ?(?:version |v)?1(?:\.0)?", "g", "gnu.org/licenses/old-licenses/gpl-1.0"),
-    ("gpl-2", r"GPL-2\.0(?:-only|-or-later)?", r"(?:gnu )?(?:general public license|gpl),? ?(?:version |v)?2(?:\.0)?", "g", "gnu.org/licenses/old-licenses/gpl-2.0"),
-    ("gpl-3", r"GPL-3\.0(?:-only|-or-later)?", r"(?:gnu )?(?:general public license|gpl),? ?(?:version |v)?3(?:\.0)?", "g", "gnu.org/licenses/gpl-3.0"),
-    ("lgpl-2", r"LGPL-2\.[01](?:-only|-or-later)?", r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl),? ?(?:version |v)?2(?:\.[01])?", "l", "gnu.org/licenses/old-licenses/lgpl-2"),
-    ("lgpl-3", r"LGPL-3\.0(?:-only|-or-later)?", r"(?:gnu )?(?:lesser general public license|lgpl),? ?(?:version |v)?3(?:\.0)?", "l", "gnu.org/licenses/lgpl-3.0"),
-    ("agpl-3", r"AGPL-3\.0(?:-only|-or-later)?", r"(?:gnu )?(?:affero general public license|agpl),? ?(?:version |v)?3(?:\.0)?", "a", "gnu.org/licenses/agpl-3.0"),
-    ("gfdl", r"GFDL-1\.[123](?:-only|-or-later)?", r"(?:gnu )?free documentation license", "free documentation", "gnu.org/licenses/fdl"),
-    ("mpl-1", r"MPL-1\.[01]", r"mozilla public license,? (?:version )?1(?:\.[01])?", "mozilla", "mozilla.org/mpl/1"),
-    ("mpl-2", r"MPL-2\.0", r"mozilla public license,? (?:version )?2(?:\.0)?", "mozilla", "mozilla.org/mpl/2.0"),
-    ("epl-1", r"EPL-1\.0", r"eclipse public license,? (?:version |- v ?)?1(?:\.0)?", "eclipse", "eclipse.org/legal/epl-v10"),
-    ("epl-2", r"EPL-2\.0", r"eclipse public license,? (?:version |- v ?)?2(?:\.0)?", "eclipse", "eclipse.org/legal/epl-2.0"),
-    ("eupl", r"EUPL-1\.[012]", r"european union public licen[cs]e", "european union", "joinup.ec.europa.eu/collection/eupl"),
-    ("cddl", r"CDDL-1\.[01]", r"common development and distribution license", "common development", "opensource.org/licenses/cddl"),
-    ("isc", "ISC", r"isc", "isc", "opensource.org/licenses/isc"),
-    ("zlib", "Zlib", r"zlib(?:/libpng)?", "zlib", "opensource.org/licenses/zlib"),
-    ("boost", r"BSL-1\.0", r"boost software license", "boost", "boost.org/license_1_0"),
-    ("artistic", r"Artistic-[12]\.0", r"artistic license", "artistic", "opensource.org/licenses/artistic-license"),
-    ("unlicense", "Unlicense", r"unlicense", "unlicense", "unlicense.org"),
-    ("wtfpl", "WTFPL", r"do what the fuck you want to public license", "do what the", "wtfpl.net"),
-    ("python", r"(?:PSF|Python)-2\.0", r"python software foundation license", "python", "docs.python.org/3/license"),
-    ("postgresql", "PostgreSQL", r"postgresql", "postgresql", "opensource.org/licenses/postgresql"),
-    ("ofl", r"OFL-1\.[01]", r"(?:sil )?open font license", "open font", "scripts.sil.org/ofl"),
-    ("odbl", r"ODbL-1\.0", r"open (?:data commons open )?database license", "database license", "opendatacommons.org/licenses/odbl"),
-    ("odc-by", r"ODC-By-1\.0", r"open data commons attribution license", "open data commons", "opendatacommons.org/licenses/by"),
-    ("cc0", r"CC0-1\.0", r"cc0(?: 1\.0)?(?: universal)?", "cc0", "creativecommons.org/publicdomain/zero"),
-    ("cc-by", r"CC-BY-[1-4]\.[05]", r"(?:cc[- ]by|creative commons attribution)(?![- ](?:nc|sa|nd|non|share|no))", "c", "creativecommons.org/licenses/by/"),
-    ("cc-by-sa", r"CC-BY-SA-[1-4]\.[05]", r"(?:cc[- ]by[- ]sa|creative commons attribution[- ]share[- ]?alike)", "c", "creativecommons.org/licenses/by-sa/"),
-    ("cc-by-nd", r"CC-BY-ND-[1-4]\.[05]", r"(?:cc[- ]by[- ]nd|creative commons attribution[- ]no[- ]?deriv\w*)", "c", "creativecommons.org/licenses/by-nd/"),
-    ("cc-by-nc", r"CC-BY-NC-[1-4]\.[05]", r"(?:cc[- ]by[- ]nc|creative commons attribution[- ]non[- ]?commercial)(?![- ](?:sa|nd|share|no))", "c", "creativecommons.org/licenses/by-nc/"),
-    ("cc-by-nc-sa", r"CC-BY-NC-SA-[1-4]\.[05]", r"(?:cc[- ]by[- ]nc[- ]sa|creative commons attribution[- ]non[- ]?commercial[- ]share[- ]?alike)", "c", "creativecommons.org/licenses/by-nc-sa/"),
-    ("cc-by-nc-nd", r"CC-BY-NC-ND-[1-4]\.[05]", r"(?:cc[- ]by[- ]nc[- ]nd|creative commons attribution[- ]non[- ]?commercial[- ]no[- ]?deriv\w*)", "c", "creativecommons.org/licenses/by-nc-nd/"),
+    ("mit", "MIT", {"mit": r"(?:the )?mit", "expat": r"expat"}, "opensource.org/licenses/mit"),
+    ("mit-0", "MIT-0", {"no attribution": r"mit no attribution"}, "opensource.org/licenses/mit-0"),
+    ("apache-1", r"Apache-1\.[01]", {"apache": r"apache(?: software)? license,? (?:version )?1(?:\.[01])?"}, "apache.org/licenses/license-1"),
+    ("apache-2", r"Apache-2\.0", {"apache": r"apache(?: software)? license,? (?:version )?2(?:\.0)?"}, "apache.org/licenses/license-2.0"),
+    ("bsd-2-clause", "BSD-2-Clause", {"bsd": r"(?:bsd 2[- ]clause|simplified bsd|freebsd)"}, "opensource.org/licenses/bsd-2-clause"),
+    ("bsd-3-clause", "BSD-3-Clause", {"bsd": r"(?:bsd 3[- ]clause|new bsd|modified bsd)"}, "opensource.org/licenses/bsd-3-clause"),
+    ("bsd-4-clause", "BSD-4-Clause", {"bsd": r"(?:bsd 4[- ]clause|original bsd)"}, "spdx.org/licenses/bsd-4-clause"),
+    ("gpl-1", r"GPL-1\.0(?:-only|-or-later)?", {"general public": r"(?:gnu )?general public license,? ?(?:version |v)?1(?:\.0)?", "gpl": r"(?:gnu )?gpl,? ?(?:version |v)?1(?:\.0)?"}, "gnu.org/licenses/old-licenses/gpl-1.0"),
+    ("gpl-2", r"GPL-2\.0(?:-only|-or-later)?", {"general public": r"(?:gnu )?general public license,? ?(?:version |v)?2(?:\.0)?", "gpl": r"(?:gnu )?gpl,? ?(?:version |v)?2(?:\.0)?"}, "gnu.org/licenses/old-licenses/gpl-2.0"),
+    ("gpl-3", r"GPL-3\.0(?:-only|-or-later)?", {"general public": r"(?:gnu )?general public license,? ?(?:version |v)?3(?:\.0)?", "gpl": r"(?:gnu )?gpl,? ?(?:version |v)?3(?:\.0)?"}, "gnu.org/licenses/gpl-3.0"),
+    ("lgpl-2", r"LGPL-2\.[01](?:-only|-or-later)?", {"general public": r"(?:gnu )?(?:lesser|library) general public license,? ?(?:version |v)?2(?:\.[01])?", "lgpl": r"(?:gnu )?lgpl,? ?(?:version |v)?2(?:\.[01])?"}, "gnu.org/licenses/old-licenses/lgpl-2"),
+    ("lgpl-3", r"LGPL-3\.0(?:-only|-or-later)?", {"general public": r"(?:gnu )?(?:lesser|library) general public license,? ?(?:version |v)?3(?:\.0)?", "lgpl": r"(?:gnu )?lgpl,? ?(?:version |v)?3(?:\.0)?"}, "gnu.org/licenses/lgpl-3.0"),
+    ("agpl-3", r"AGPL-3\.0(?:-only|-or-later)?", {"affero": r"(?:gnu )?affero general public license,? ?(?:version |v)?3(?:\.0)?", "agpl": r"agpl,? ?(?:version |v)?3(?:\.0)?"}, "gnu.org/licenses/agpl-3.0"),
+    ("gfdl", r"GFDL-1\.[123](?:-only|-or-later)?", {"free documentation": r"(?:gnu )?free documentation license"}, "gnu.org/licenses/fdl"),
+    ("mpl-1", r"MPL-1\.[01]", {"mozilla": r"mozilla public license,? (?:version )?1(?:\.[01])?"}, "mozilla.org/mpl/1"),
+    ("mpl-2", r"MPL-2\.0", {"mozilla": r"mozilla public license,? (?:version )?2(?:\.0)?"}, "mozilla.org/mpl/2.0"),
+    ("epl-1", r"EPL-1\.0", {"eclipse": r"eclipse public license,? (?:version |- v ?)?1(?:\.0)?"}, "eclipse.org/legal/epl-v10"),
+    ("epl-2", r"EPL-2\.0", {"eclipse": r"eclipse public license,? (?:version |- v ?)?2(?:\.0)?"}, "eclipse.org/legal/epl-2.0"),
+    ("eupl", r"EUPL-1\.[012]", {"european union": r"european union public licen[cs]e"}, "joinup.ec.europa.eu/collection/eupl"),
+    ("cddl", r"CDDL-1\.[01]", {"common development": r"common development and distribution license"}, "opensource.org/licenses/cddl"),
+    ("isc", "ISC", {"isc": r"isc"}, "opensource.org/licenses/isc"),
+    ("zlib", "Zlib", {"zlib": r"zlib(?:/libpng)?"}, "opensource.org/licenses/zlib"),
+    ("boost", r"BSL-1\.0", {"boost": r"boost software license"}, "boost.org/license_1_0"),
+    ("artistic", r"Artistic-[12]\.0", {"artistic": r"artistic license"}, "opensource.org/licenses/artistic-license"),
+    ("unlicense", "Unlicense", {"unlicense": r"unlicense"}, "unlicense.org"),
+    ("wtfpl", "WTFPL", {"do what the": r"do what the fuck you want to public license"}, "wtfpl.net"),
+    ("python", r"(?:PSF|Python)-2\.0", {"python": r"python software foundation license"}, "docs.python.org/3/license"),
+    ("postgresql", "PostgreSQL", {"postgresql": r"postgresql"}, "opensource.org/licenses/postgresql"),
+    ("ofl", r"OFL-1\.[01]", {"open font": r"(?:sil )?open font license"}, "scripts.sil.org/ofl"),
+    ("odbl", r"ODbL-1\.0", {"database license": r"open (?:data commons open )?database license"}, "opendatacommons.org/licenses/odbl"),
+    ("odc-by", r"ODC-By-1\.0", {"open data commons": r"open data commons attribution license"}, "opendatacommons.org/licenses/by"),
+    ("cc0", r"CC0-1\.0", {"cc0": r"cc0(?: 1\.0)?(?: universal)?"}, "creativecommons.org/publicdomain/zero"),
+    ("cc-by", r"CC-BY-[1-4]\.[05]", {"cc": r"cc[- ]by(?![- ](?:nc|sa|nd|non|share|no))", "creative commons": r"creative commons attribution(?![- ](?:nc|sa|nd|non|share|no))"}, "creativecommons.org/licenses/by/"),
+    ("cc-by-sa", r"CC-BY-SA-[1-4]\.[05]", {"cc": r"cc[- ]by[- ]sa", "creative commons": r"creative commons attribution[- ]share[- ]?alike"}, "creativecommons.org/licenses/by-sa/"),
+    ("cc-by-nd", r"CC-BY-ND-[1-4]\.[05]", {"cc": r"cc[- ]by[- ]nd", "creative commons": r"creative commons attribution[- ]no[- ]?deriv\w*"}, "creativecommons.org/licenses/by-nd/"),
+    ("cc-by-nc", r"CC-BY-NC-[1-4]\.[05]", {"cc": r"cc[- ]by[- ]nc(?![- ](?:sa|nd|share|no))", "creative commons": r"creative commons attribution[- ]non[- ]?commercial(?![- ](?:sa|nd|share|no))"}, "creativecommons.org/licenses/by-nc/"),
+    ("cc-by-nc-sa", r"CC-BY-NC-SA-[1-4]\.[05]", {"cc": r"cc[- ]by[- ]nc[- ]sa", "creative commons": r"creative commons attribution[- ]non[- ]?commercial[- ]share[- ]?alike"}, "creativecommons.org/licenses/by-nc-sa/"),
+    ("cc-by-nc-nd", r"CC-BY-NC-ND-[1-4]\.[05]", {"cc": r"cc[- ]by[- ]nc[- ]nd", "creative commons": r"creative commons attribution[- ]non[- ]?commercial[- ]no[- ]?deriv\w*"}, "creativecommons.org/licenses/by-nc-nd/"),
 ]
 #: Names that leave the version open.
 FAMILIES = [
-    ("gpl", r"(?:gnu )?(?:general public license|gpl)(?:ed)?", "g"), ("lgpl", r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)", "l"),
-    ("agpl", r"(?:gnu )?(?:affero general public license|agpl)", "a"), ("apache", r"apache(?: software)? license", "apache"),
+    ("gpl", r"(?:gnu )?general public license", "general public"), ("gpl", r"(?:gnu )?gpl(?:ed)?", "gpl"),
+    ("lgpl", r"(?:gnu )?(?:lesser|library) general public license", "general public"), ("lgpl", r"(?:gnu )?lgpl", "lgpl"),
+    ("agpl", r"(?:gnu )?affero general public license", "affero"), ("agpl", r"(?:gnu )?agpl", "agpl"), ("apache", r"apache(?: software)? license", "apache"),
     ("bsd", r"bsd(?:[- ]style)?", "bsd"), ("mpl", r"mozilla public license", "mozilla"), ("epl", r"eclipse public license", "eclipse"),
     ("creative-commons", r"creative commons(?: licen[cs]e)?", "creative commons"),
     ("public-domain", r"(?:in|into|to) the public domain", "public domain"),
@@ -73,21 +76,25 @@ FAMILIES = [
 #: How sure a detection is, by priority; the first is the best.
 CONFIDENCE = [1.0, 0.95, 0.9, 0.8, 0.6]
 #: A text without any of these holds no licence that the rules know.
-KEYWORDS = r"(?i)licen[cs]e|spdx|gpl|creative ?commons|cc[- ]by|cc0|public domain|all rights reserved|proprietary and|unlicense\.org|wtfpl"
+KEYWORDS = ["licen", "spdx", "gpl", "creativecommons", "creative commons", "cc by", "cc-by", "cc0", "public domain",
+            "all rights reserved", "proprietary and", "opensource.org", "gnu.org", "mozilla.org/mpl", "eclipse.org/legal", "wtfpl",
+            "joinup.ec", "opendatacommons", "sil.org/ofl"]
 
 
 def signature_rules() -> list[tuple[int, str, str, str]]:
     """Priority, label, keyword and pattern of every rule, best first; for texts in lower case."""
     edge, end = r"(?<![a-z0-9])", r"(?![a-z0-9])"
     rules = []
-    for label, spdx, name, keyword, page in LICENCES:
+    for label, spdx, names, page in LICENCES:
         plain = page.replace(".", r"\.")
         rules += [(0, label, "spdx-license-identifier", rf"spdx-license-identifier:\s*\(?{spdx.lower()}{end}"),
-                  (1, label, page, rf"(?:https?://)?(?:www\.)?{plain}"),
-                  (2, label, keyword, rf"(?:(?:re)?licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?{name}{end}(?: licen[cs]e)?"),
-                  (2, label, "license:", rf"license:\s*{name}{end}"),
-                  (3, label, keyword, rf"{edge}{name} licen[cs]e{end}"),
-                  (3, label, keyword, rf"{edge}{name}{end}" if " " in name.replace("(?:the )?", "") else rf"{edge}{name}[- ]licensed{end}")]
+                  (1, label, page, rf"(?:https?://)?(?:www\.)?{plain}")]
+        for keyword, name in names.items():
+            whole = " " in name.replace("(?:the )?", "")
+            rules += [(2, label, keyword, rf"(?:(?:re)?licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?{name}{end}(?: licen[cs]e)?"),
+                      (2, label, "license:", rf"license:\s*{name}{end}"),
+                      (3, label, keyword, rf"{edge}{name} licen[cs]e{end}"),
+                      (3, label, keyword, rf"{edge}{name}{end}" if whole else rf"{edge}{name}[- ]licensed{end}")]
     for label, name, keyword in FAMILIES:
         rules += [(4, label, keyword, rf"{edge}{name}{end}" if " " in name or len(label) > 3 else rf"{edge}{name} licen[cs]e{end}")]
     return sorted(rules, key=lambda rule: rule[0])
@@ -107,18 +114,26 @@ def _places(text: Column, pattern: Column) -> Column:
     return F.aggregate(steps, begun, grow, lambda seen: seen["places"])
 
 
-def detections(text: Column) -> Column:
+def _holds_any(text: Column, keywords: list[str]) -> Column:
+    return reduce(or_, (F.contains(F.lower(text), F.lit(k)) for k in keywords))
+
+
+def searched(text: Column) -> Column:
+    """The text with A-Z in lower case if it has a keyword, else null."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.when(_holds_any(text, KEYWORDS), F.translate(text, capitals, capitals.lower()))
+
+
+def detections(lower: str) -> Column:
     """Detections that no better one contains: `array<struct<start, end, priority, label>>`, by start.
 
-    `start` and `end` count characters. The text may be null.
+    `lower` names a column of `searched` texts. `start` and `end` count characters.
     """
     rules = F.array(*(F.struct(F.lit(priority).alias("priority"), F.lit(label).alias("label"), F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern"))
                       for priority, label, keyword, pattern in signature_rules()))
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    lower = F.translate(text, capitals, capitals.lower())
-    tried = F.filter(rules, lambda rule: F.contains(lower, rule["keyword"]))
+    tried = F.filter(rules, lambda rule: F.contains(F.col(lower), rule["keyword"]) & F.rlike(F.col(lower), rule["pattern"]))
     found = F.flatten(F.transform(tried, lambda rule: F.transform(
-        _places(lower, rule["pattern"]),
+        _places(F.col(lower), rule["pattern"]),
         lambda place: F.struct(place["start"].alias("start"), (-place["end"]).alias("back"), rule["priority"].alias("priority"), rule["label"].alias("label")))))
     # By start, longest first: whatever contains a detection stands before it. `reach` is how
     # far the detections so far extend, for each priority and all better ones.
@@ -130,11 +145,11 @@ def detections(text: Column) -> Column:
         kept = F.concat(seen["kept"], F.array(F.struct(one["start"].alias("start"), (-one["back"]).alias("end"), one["priority"].alias("priority"), one["label"].alias("label"))))
         return F.struct(reach.alias("reach"), F.when(inside, seen["kept"]).otherwise(kept).alias("kept"))
 
-    return F.when(text.rlike(KEYWORDS), F.aggregate(F.array_sort(F.array_distinct(found)), none, add, lambda seen: seen["kept"]))
+    return F.when(F.col(lower).isNotNull(), F.aggregate(F.array_sort(F.array_distinct(found)), none, add, lambda seen: seen["kept"]))
 
 
 def _count_words(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
+    return F.size(F.array_remove(F.split(text, _GAP), "")).cast("long")
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
@@ -150,8 +165,10 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     """
     phrase = "(?i)" + f"(?<![^{_SEPARATOR}])(?:" + "|".join(p.replace(" ", _GAP) for p in PHRASES) + f")(?![^{_SEPARATOR}])"
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select("doc_id", text.alias("text")).withColumns({"n_words": _count_words(F.col("text")), "detections": detections(F.col("text"))})
-    places = F.when(F.col("text").rlike(phrase), F.regexp_extract_all("text", F.lit(phrase), F.lit(0)))
+    rows = docs.select("doc_id", text.alias("text"), searched(text).alias("lower"))
+    rows = rows.withColumns({"n_words": _count_words(F.col("text")), "detections": detections("lower")})
+    rarest = sorted({max(p.split(), key=len) for p in PHRASES})
+    places = F.when(_holds_any(F.col("text"), rarest) & F.col("text").rlike(phrase), F.regexp_extract_all("text", F.lit(phrase), F.lit(0)))
     before = F.element_at(F.split("text", phrase, 2), 1)
     after = F.element_at(F.split("text", phrase, -1), -1)
     rows = rows.withColumn("places", places)

@@ -17,8 +17,9 @@ from pyspark.sql.window import Window
 
 from cairn.llm.staging import stage
 
-#: Words that a repeated passage must have to be cut.
-MIN_WORDS = 40
+#: Words that a repeated passage must have to be cut. Sentences that only partly belong to a
+#: passage don't count, so this is well below the length of passages worth finding.
+MIN_WORDS = 30
 
 # Parts end at line ends, after closing punctuation and before a capitalised word.
 _GAP = regex.compile(r"\s*\n\s*|(?<=[.!?])\s+|\s+(?=\p{Lu}\p{Ll})")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cairn.llm.staging import stage
 
 #: Labelled documents that the dictionaries are made from, at most.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 DICTIONARY_WORDS = 4000
 MOST_GAIN = 40
 _LEVEL = 3
@@ -75,21 +75,22 @@ def gains(text: Column, toxic: list[str], ordinary: list[str]) -> Column:
 def training_words(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], list[str]]:
     """Words for the toxic and for the ordinary dictionary, the most important first.
 
-    At most `rows` labelled documents are read, spread by a hash of their id; copies of a text count
-    once. A word is typical of toxic texts if it is surely over four times as frequent there: the
-    rates are compared at the unfavourable ends of their ranges of two standard errors.
+    At most `rows` labelled documents are read, spread by a hash of their id. A word counts once for
+    each different word before it, so near copies of a text add next to nothing. A word is typical of
+    toxic texts if it is surely over four times as frequent there: the rates are compared at the
+    unfavourable ends of their ranges of two standard errors.
     """
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    lower = F.translate("text", capitals, capitals.lower())
-    texts = stage(docs.join(F.broadcast(sample), "doc_id").filter("text != ''").groupBy(F.xxhash64("text").alias("same"))
-                  .agg(F.max("toxic").alias("toxic"), F.first("text").alias("text"))
-                  .select("toxic", F.array_distinct(F.regexp_extract_all(lower, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))).alias("words")), "training-words")
-    n = texts.agg(F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic"), F.count("*").alias("all")).first()
-    counts = (texts.select("toxic", F.explode("words").alias("word")).filter("length(word) <= 64").groupBy("word")
-              .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_ordinary")))
-    low = (F.col("in_toxic") - 2 * F.sqrt("in_toxic")) / max(n["toxic"], 1)
-    high = (F.col("in_ordinary") + 1 + 2 * F.sqrt(F.col("in_ordinary") + 1)) / max(n["all"] - n["toxic"], 1)
+    gaps = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+    words = F.array_remove(F.split(F.translate("text", capitals, capitals.lower()), gaps), "")
+    texts = docs.join(F.broadcast(sample), "doc_id").filter("text != ''").select("toxic", words.alias("words"))
+    follows = F.transform("words", lambda word, at: F.struct(word.alias("word"), F.xxhash64(word, F.get("words", at - 1)).alias("pair")))
+    pairs = texts.select("toxic", F.inline(follows)).filter("length(word) <= 64").distinct()
+    counts = stage(pairs.groupBy("word").agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_ordinary")), "training-words")
+    n = counts.agg(F.sum("in_toxic").alias("toxic"), F.sum("in_ordinary").alias("ordinary")).first()
+    low = (F.col("in_toxic") - 2 * F.sqrt("in_toxic")) / max(n.toxic or 0, 1)
+    high = (F.col("in_ordinary") + 1 + 2 * F.sqrt(F.col("in_ordinary") + 1)) / max(n.ordinary or 0, 1)
     first = lambda words, by: [r.word for r in words.orderBy(F.desc(by), "word").limit(DICTIONARY_WORDS).collect()]
     return first(counts.filter(low > 4 * high), "in_toxic"), first(counts.filter("in_ordinary > 0"), "in_ordinary")
 

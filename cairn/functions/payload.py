@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cairn.functions.text import col_of
+from cairn.functions.text import col_of, is_one_object
 
 PERSON_FIELDS = ("name", "age", "width", "sex")
 
@@ -18,9 +18,6 @@ _DECODE_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt",
 }
 
-# One JSON object and nothing around it but white space.
-_ONE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
-
 
 def parse_person(key: Column | str) -> Column:
     """The raw JSON parse of a person key (fields as text plus the malformed-input column)."""
@@ -39,7 +36,7 @@ def decode_person(key: Column | str, parsed: Column | None = None) -> Column:
     """
     k = col_of(key)
     parsed = parse_person(k) if parsed is None else parsed
-    ok = parsed.isNotNull() & parsed["_corrupt"].isNull() & k.rlike(_ONE_OBJECT)
+    ok = parsed.isNotNull() & parsed["_corrupt"].isNull() & is_one_object(k, single_quotes=True)
     fields = [F.when(ok, parsed[f]).alias(f) for f in PERSON_FIELDS]
     missing = F.lit(False)
     for f in PERSON_FIELDS:

@@ -28,6 +28,18 @@ def evaluate_once(df, **exprs: Column):
     return df.select("*", F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))
 
 
+def is_one_object(text: Column, single_quotes: bool = False) -> Column:
+    """True for text that is one complete JSON object and nothing else; NULL text gives NULL.
+
+    As the first of two elements of an array, text that holds several values, an
+    open end or a brace too many gives another number of elements or none.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"_end"]')), "array<string>",
+                       {"allowSingleQuotes": str(single_quotes).lower()})
+    ended = (F.size(pair) == 2) & (F.get(pair, 1) == "_end")
+    return F.when(text.isNotNull(), F.coalesce(ended, F.lit(False)) & text.rlike(r"(?s)^\s*\{.*\}\s*$"))
+
+
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

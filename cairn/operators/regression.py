@@ -110,10 +110,11 @@ def least_squares(m: Moments, rcond: float = 1e-12) -> LinearModel:
         return LinearModel(None, 0.0, None, "ols")
     xx = np.array(m.xx, dtype=float)
     xy = np.array(m.xy, dtype=float)
-    scale = max(abs(xx).max(), 1e-300)
-    if abs(np.linalg.det(xx / scale)) <= rcond:
+    # With every feature scaled to length one, the test doesn't depend on the features' units.
+    size = np.sqrt(np.diag(xx))
+    if (size == 0).any() or abs(np.linalg.det(xx / np.outer(size, size))) <= rcond:
         return LinearModel(None, 0.0, None, "ols")
-    return LinearModel(tuple(float(v) for v in np.linalg.solve(xx, xy)), 0.0, None, "ols")
+    return LinearModel(tuple(float(v) for v in np.linalg.solve(xx / np.outer(size, size), xy / size) / size), 0.0, None, "ols")
 
 
 def squared_error(label: Column | str, prediction: Column | str) -> Column:

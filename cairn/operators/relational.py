@@ -52,6 +52,21 @@ def rank_by_frequency(freq: DataFrame, value_col: str, n_col: str = "n", rank_co
     return ranked.withColumn(rank_col, (F.col("_before") + F.col("_local")).cast("long")).drop("_pid", "_local", "_before")
 
 
+def number_in_order(df: DataFrame, group: str, order: str, out: str) -> DataFrame:
+    """Number the rows of each group from 1 by `order`, without bringing a group into one task.
+
+    Rows are sorted into ranges over all tasks; a range's numbers go on from the rows of its
+    groups in earlier ranges.
+    """
+    shared_dir(df.sparkSession)
+    ranges = df.repartitionByRange(group, order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    sizes = ranges.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_size"))
+    before = sizes.select(group, "_pid", (F.sum("_size").over(Window.partitionBy(group).orderBy("_pid")) - F.col("_size")).alias("_before"))
+    local = F.row_number().over(Window.partitionBy(group, "_pid").orderBy(order))
+    return (ranges.join(before, [group, "_pid"]).withColumn(out, (F.col("_before") + local).cast("long"))
+            .drop("_pid", "_before"))
+
+
 def group_collect(df: DataFrame, key: str, item: Column | str, out: str = "items",
                   count_col: str | None = None) -> DataFrame:
     """One row per key with its items in one ascending sorted list (and optionally their count)."""
@@ -81,28 +96,21 @@ def prior_running_max(df: DataFrame, group: str, order: str, value: str, out: st
     return joined.withColumn(out, F.greatest("_prior", "_run")).drop("_blk", "_prior", "_run")
 
 
-def sessions(df: DataFrame, key: str, time_col: str, gap_seconds: int, block_seconds: int = 86400) -> DataFrame:
+def sessions(df: DataFrame, key: str, time_col: str, gap_seconds: int) -> DataFrame:
     """Group each key's rows into sessions: a gap of more than `gap_seconds` between
     consecutive rows (by time) starts a new session.
 
-    Returns key, session_start, session_end (time of the last row) and n. Rows are
-    first sessionized inside (key, time block) groups, so a hot key costs one block
-    of rows per task. The local sessions are then merged across block edges with a
-    window per key; sessions are separated by more than the gap, so a key has at
-    most (time span / gap + 1) of them, however many rows it holds.
+    Returns key, session_start, session_end (time of the last row) and n. Rows of a key within
+    one stretch of `gap_seconds` always share a session, so they are counted first, before
+    anything is shuffled. The stretches, of which a key has only as many as its time span
+    holds, are then joined to sessions.
     """
-    secs = F.unix_micros(F.col(time_col)) / F.lit(1e6)
-    rows = df.select(F.col(key).alias("_k"), F.col(time_col).alias("_t"),
-                     F.floor(secs / F.lit(block_seconds)).alias("_b"))
-    in_block = Window.partitionBy("_k", "_b").orderBy("_t")
-    gap = (F.unix_micros("_t") - F.unix_micros(F.lag("_t").over(in_block))) / F.lit(1e6)
-    rows = rows.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
-    rows = rows.withColumn("_local", F.sum("_new").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
-    local = rows.groupBy("_k", "_b", "_local").agg(F.min("_t").alias("_s"), F.max("_t").alias("_e"),
-                                                  F.count(F.lit(1)).alias("_n"))
-    per_key = Window.partitionBy("_k").orderBy("_s")
-    between = (F.unix_micros("_s") - F.unix_micros(F.lag("_e").over(per_key))) / F.lit(1e6)
-    local = local.withColumn("_new", F.when(between.isNull() | (between > gap_seconds), 1).otherwise(0))
+    stretch = F.floor(F.unix_micros(F.col(time_col)) / F.lit(gap_seconds * 1_000_000))
+    local = df.groupBy(F.col(key).alias("_k"), stretch.alias("_b")).agg(
+        F.min(time_col).alias("_s"), F.max(time_col).alias("_e"), F.count(F.lit(1)).alias("_n"))
+    per_key = Window.partitionBy("_k").orderBy("_b")
+    between = F.unix_micros("_s") - F.unix_micros(F.lag("_e").over(per_key))
+    local = local.withColumn("_new", F.when(between.isNull() | (between > gap_seconds * 1_000_000), 1).otherwise(0))
     local = local.withColumn("_sid", F.sum("_new").over(per_key.rowsBetween(Window.unboundedPreceding, 0)))
     merged = local.groupBy("_k", "_sid").agg(F.min("_s").alias("session_start"), F.max("_e").alias("session_end"),
                                             F.sum("_n").alias("n"))

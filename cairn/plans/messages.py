@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from cairn.functions.payload import decode_person, digits_age, parse_person, person_line
 from cairn.functions.text import code_points, evaluate_once, format_utc, parse_utc_timestamp
 from cairn.operators.relational import prior_running_max, sessions, top_k
-from cairn.session import run_dir
-from cairn.sources.messages import landed_message_stream
+from cairn.sources.messages import landed_message_stream, table_files
 from cairn.sources.tables import parquet_scan, read_table, table_path
-from cairn.streaming.runner import batch_folder, foreach_batch, parquet_sink, start, windowed_aggregate
+from cairn.streaming.runner import batch_folder, foreach_batch, parquet_sink, places, start, windowed_aggregate
 
 # Lateness allowed on message time by the streaming aggregates: no message of the
 # log is later than this, so none is dropped.
@@ -37,7 +36,7 @@ _DUCK_FIELDS = """
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "messages", spread_rows=True)
+    return read_table(spark, base, "messages")
 
 
 def decoded(df: DataFrame, key: str = "key") -> DataFrame:
@@ -180,10 +179,8 @@ PARQUET_OPTIONS_READ_SQL = 'SELECT key, value, topic, "partition", "offset", "ti
 
 # ---------------------------------------------------------------- streaming jobs
 
-def _stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return landed_message_stream(spark, base, file_glob="messages.parquet",
-                                 max_files_per_trigger=max_files_per_trigger,
-                                 spread=spark.sparkContext.defaultParallelism)
+def _stream(spark: SparkSession, base: str) -> DataFrame:
+    return landed_message_stream(spark, table_files(base, "messages"))
 
 
 def decode_stream(stream: DataFrame, out: str, checkpoint: str, trigger: str | None = "1 second"):
@@ -195,11 +192,11 @@ def decode_stream(stream: DataFrame, out: str, checkpoint: str, trigger: str | N
     return parquet_sink(decode_records(stream), out, checkpoint, trigger=trigger)
 
 
-def message_decode_job(spark: SparkSession, base: str, trigger: str | None = None) -> DataFrame:
+def message_decode_job(spark: SparkSession, base: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Consume the message log as a stream and emit one decoded, formatted record per message."""
-    work = run_dir(spark, "message-decode")
-    decode_stream(_stream(spark, base), f"{work}/out", f"{work}/checkpoint", trigger)
-    return spark.read.parquet(f"{work}/out")
+    out, checkpoint = places(spark, "message-decode", out, checkpoint)
+    decode_stream(_stream(spark, base), out, checkpoint, trigger=None)
+    return spark.read.parquet(out)
 
 
 MESSAGE_DECODE_JOB_SQL = """
@@ -218,18 +215,15 @@ def replay_stream(stream: DataFrame, out: str, checkpoint: str, topic: str | Non
     return parquet_sink(stream.select(*cols), out, checkpoint, trigger=trigger)
 
 
-def message_replay_job(spark: SparkSession, base: str, topic: str | None = None, parallelism: int = 5,
-                       checkpoint: str | None = None, out: str | None = None,
-                       trigger: str | None = None) -> DataFrame:
+def message_replay_job(spark: SparkSession, base: str, topic: str | None = None,
+                       out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Replay the log from its earliest records into a folder, resuming from saved progress.
 
-    `parallelism` is the number of files read per batch here (Kafka sources split
-    topic partitions with `minPartitions` instead).
+    Landed files are split over all tasks; a topic is read by as many readers as
+    `min_partitions` of `kafka_stream` says.
     """
-    work = run_dir(spark, "message-replay")
-    out = out or f"{work}/out"
-    replay_stream(_stream(spark, base, max_files_per_trigger=parallelism), out,
-                  checkpoint or f"{work}/checkpoint", topic, trigger)
+    out, checkpoint = places(spark, "message-replay", out, checkpoint)
+    replay_stream(_stream(spark, base), out, checkpoint, topic)
     return spark.read.parquet(out)
 
 
@@ -249,12 +243,12 @@ def drop_retries(stream: DataFrame, allowance: str = MESSAGE_LATENESS) -> DataFr
 
 
 def message_dedup_retries(spark: SparkSession, base: str, allowance: str = MESSAGE_LATENESS,
-                          trigger: str | None = None) -> DataFrame:
+                          out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Drop producer retries from the stream: one message per distinct key and value."""
-    work = run_dir(spark, "message-dedup")
+    out, checkpoint = places(spark, "message-dedup", out, checkpoint)
     deduped = drop_retries(_stream(spark, base), allowance).select("key", "value", "partition", "offset", "timestamp")
-    parquet_sink(deduped, f"{work}/out", f"{work}/checkpoint", trigger=trigger)
-    return spark.read.parquet(f"{work}/out")
+    parquet_sink(deduped, out, checkpoint)
+    return spark.read.parquet(out)
 
 
 def _minute_stats(rows: DataFrame) -> DataFrame:
@@ -266,13 +260,13 @@ def _minute_stats(rows: DataFrame) -> DataFrame:
 
 
 def message_minute_stats(spark: SparkSession, base: str, lateness: str = MESSAGE_LATENESS,
-                         trigger: str | None = None) -> DataFrame:
+                         out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Per minute of message time and sex: decoded messages and average digit age (streaming)."""
-    work = run_dir(spark, "message-minute")
-    out = windowed_aggregate(_stream(spark, base), messages(spark, base), _minute_stats, "timestamp",
-                             lateness, "1 minute", f"{work}/out", f"{work}/checkpoint", trigger,
+    out, checkpoint = places(spark, "message-minute", out, checkpoint)
+    rows = windowed_aggregate(_stream(spark, base), messages(spark, base), _minute_stats, "timestamp",
+                             lateness, "1 minute", out, checkpoint,
                              keys=["window_start", "sex"])
-    return out.select("window_start", "sex", "n", "avg_age")
+    return rows.select("window_start", "sex", "n", "avg_age")
 
 
 MESSAGE_MINUTE_STATS_SQL = """
@@ -284,9 +278,11 @@ GROUP BY ALL
 
 
 def _sliding_counts(size: str, slide: str):
+    """Counts per step of the window and key first; windows then add up steps, not messages."""
     def build(rows: DataFrame) -> DataFrame:
-        per_key = rows.groupBy(F.window("timestamp", size, slide).alias("window"), "key").agg(
-            F.count(F.lit(1)).alias("c"))
+        per_step = rows.groupBy(F.window("timestamp", slide).alias("step"), "key").agg(F.count(F.lit(1)).alias("c"))
+        per_key = per_step.groupBy(F.window(F.window_time("step"), size, slide).alias("window"), "key").agg(
+            F.sum("c").alias("c"))
         per_window = per_key.groupBy("window").agg(F.sum("c").alias("n"), F.count("key").alias("n_keys"))
         return per_window.select(F.col("window.start").alias("window_start"),
                                  F.col("window.end").alias("window_end"), "n", "n_keys")
@@ -295,15 +291,15 @@ def _sliding_counts(size: str, slide: str):
 
 def message_sliding_window_counts(spark: SparkSession, base: str, size: str = "10 seconds",
                                   slide: str = "1 second", lateness: str = MESSAGE_LATENESS,
-                                  trigger: str | None = None) -> DataFrame:
+                                  out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Messages and exact distinct keys per sliding window of message time (streaming).
 
     Distinct keys are counted exactly with two chained aggregations: per window and
     key, then per window.
     """
-    work = run_dir(spark, "message-sliding-counts")
+    out, checkpoint = places(spark, "message-sliding-counts", out, checkpoint)
     return windowed_aggregate(_stream(spark, base), messages(spark, base), _sliding_counts(size, slide),
-                              "timestamp", lateness, size, f"{work}/out", f"{work}/checkpoint", trigger)
+                              "timestamp", lateness, size, out, checkpoint)
 
 
 MESSAGE_SLIDING_WINDOW_COUNTS_SQL = """
@@ -323,12 +319,11 @@ def sliding_windows(df: DataFrame, size: str = "10 seconds", slide: str = "1 sec
 
 
 def message_sliding_window(spark: SparkSession, base: str, size: str = "10 seconds", slide: str = "1 second",
-                           trigger: str | None = None) -> DataFrame:
+                           out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Emit every message within each sliding window of message time (no state, no drops)."""
-    work = run_dir(spark, "message-sliding")
-    parquet_sink(sliding_windows(_stream(spark, base), size, slide), f"{work}/out", f"{work}/checkpoint",
-                 trigger=trigger)
-    return spark.read.parquet(f"{work}/out")
+    out, checkpoint = places(spark, "message-sliding", out, checkpoint)
+    parquet_sink(sliding_windows(_stream(spark, base), size, slide), out, checkpoint)
+    return spark.read.parquet(out)
 
 
 MESSAGE_SLIDING_WINDOW_SQL = """
@@ -339,36 +334,30 @@ FROM messages, range(0, 10) AS r(k)
 """
 
 
-def window_text_lines(df: DataFrame, size: str = "10 seconds", slide: str = "1 second") -> DataFrame:
-    """'(key,value)' lines per window, with the window end as folder text (UTC)."""
-    w = sliding_windows(df, size, slide)
-    line = F.concat(F.lit("("), F.coalesce("key", F.lit("null")), F.lit(","), F.coalesce("value", F.lit("null")),
-                    F.lit(")"))
-    return w.select(line.alias("value"), format_utc("window_end").alias("window_end"))
+def message_text_lines(df: DataFrame) -> DataFrame:
+    """'time (key,value)' lines with the hour of message time, both in session time; NULL is written 'null'."""
+    time = F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    line = F.concat(time, F.lit(" ("), F.coalesce("key", F.lit("null")), F.lit(","), F.coalesce("value", F.lit("null")), F.lit(")"))
+    return df.select(line.alias("value"), F.date_format("timestamp", "yyyy-MM-dd-HH").alias("hour"))
 
 
-def message_window_text_sink(spark: SparkSession, base: str, size: str = "10 seconds", slide: str = "1 second",
-                             trigger: str | None = None, writers: int | None = None) -> DataFrame:
-    """Write each window's messages as text, one folder per window end, and read them back.
+def message_hour_text_sink(spark: SparkSession, base: str, out: str | None = None,
+                           checkpoint: str | None = None) -> DataFrame:
+    """Write the message stream as text, one folder per hour of message time, and read it back.
 
-    Lines are hash-partitioned by window end over `writers` tasks (default: the
-    session's shuffle partitions), so each folder is written by one task (one file
-    per folder per batch) and folders are written in parallel.
+    The exact time stands in each line, so windows of any length can be cut from the folders
+    that they touch. Returns hour and line.
     """
-    writers = writers or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    work = run_dir(spark, "message-window-text")
-    out = f"{work}/out"
-    lines = window_text_lines(_stream(spark, base), size, slide).repartition(writers, "window_end")
-    writer = lines.writeStream.format("text").partitionBy("window_end")
-    start(writer.option("lineSep", "\n"), f"{work}/checkpoint", trigger, path=out)
-    back = spark.read.schema("value string, window_end string").option("lineSep", "\n").text(out)
-    return back.select(parse_utc_timestamp("window_end").alias("window_end"), F.col("value").alias("line"))
-
-
-MESSAGE_WINDOW_TEXT_SINK_SQL = """
-SELECT to_timestamp(floor(epoch("timestamp")) - k + 10) AS window_end,
-       '(' || coalesce(key, 'null') || ',' || coalesce(value, 'null') || ')' AS line
-FROM messages, range(0, 10) AS r(k)
+    out, checkpoint = places(spark, "message-hour-text", out, checkpoint)
+    writer = message_text_lines(_stream(spark, base)).writeStream.format("text").partitionBy("hour")
+    start(writer.option("lineSep", "\n"), checkpoint, path=out)
+    return spark.read.schema("value string, hour string").option("lineSep", "\n").text(out).select("hour", F.col("value").alias("line"))
+
+
+MESSAGE_HOUR_TEXT_SINK_SQL = """
+SELECT strftime("timestamp", '%Y-%m-%d-%H') AS hour,
+       strftime("timestamp", '%Y-%m-%dT%H:%M:%S.%f') || ' (' || coalesce(key, 'null') || ',' || coalesce(value, 'null') || ')' AS line
+FROM messages
 """
 
 
@@ -385,11 +374,11 @@ def batch_sql_stream(stream: DataFrame, sql: str, out: str, checkpoint: str, vie
 
 
 def message_batch_sql(spark: SparkSession, base: str, sql: str = "select * from DF",
-                      trigger: str | None = None) -> DataFrame:
+                      out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Run a row-wise SQL statement over each micro-batch of the message stream."""
-    work = run_dir(spark, "message-batch-sql")
-    batch_sql_stream(_stream(spark, base), sql, f"{work}/out", f"{work}/checkpoint", trigger=trigger)
-    return spark.read.parquet(f"{work}/out").drop("batch_id")
+    out, checkpoint = places(spark, "message-batch-sql", out, checkpoint)
+    batch_sql_stream(_stream(spark, base), sql, out, checkpoint, trigger=None)
+    return spark.read.parquet(out).drop("batch_id")
 
 
 MESSAGE_BATCH_SQL_SQL = "SELECT key, value FROM messages"
@@ -404,11 +393,11 @@ def console_preview_stream(stream: DataFrame, out: str, checkpoint: str, n: int
     return foreach_batch(stream, handle, checkpoint, trigger=trigger)
 
 
-def message_console_preview(spark: SparkSession, base: str, n: int = 20, trigger: str | None = None) -> DataFrame:
+def message_console_preview(spark: SparkSession, base: str, n: int = 20, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Pass the message stream through, printing the first rows of every micro-batch."""
-    work = run_dir(spark, "message-preview")
-    console_preview_stream(_stream(spark, base), f"{work}/out", f"{work}/checkpoint", n, trigger)
-    return spark.read.parquet(f"{work}/out").drop("batch_id")
+    out, checkpoint = places(spark, "message-preview", out, checkpoint)
+    console_preview_stream(_stream(spark, base), out, checkpoint, n, trigger=None)
+    return spark.read.parquet(out).drop("batch_id")
 
 
 

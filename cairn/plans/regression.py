@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cairn.operators.regression import (LinearModel, evaluate, feature_moments, gradient_descent,
                                         least_squares)
 from cairn.operators.sinks import dated_sink, quarantine_sink
+from cairn.plans.tasks import valid_vector_points
 from cairn.session import run_dir
 from cairn.sources.lines import labeled_points
 from cairn.sources.tables import read_table
@@ -26,7 +27,7 @@ GD_MAX_STEPS = 100
 
 
 def parsed_regression_lines(spark: SparkSession, base: str) -> DataFrame:
-    return labeled_points(read_table(spark, base, "regression_lines", spread_rows=True))
+    return labeled_points(read_table(spark, base, "regression_lines"))
 
 
 def training_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -141,3 +142,16 @@ def regression_model_reload(spark: SparkSession, base: str, model_path: str | No
     loaded = LinearModel.load(spark, path)
     return rows.select("line_id", model.predict("features").alias("prediction"),
                        loaded.predict("features").alias("reloaded_prediction"))
+
+
+def regression_score_job(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Score unlabelled points with the saved regression model: line_id, x1, x2, prediction.
+
+    Without `model_path` the training job runs first and its saved model is used.
+    """
+    if model_path is None:
+        model_path = f"{run_dir(spark, 'regression-score')}/model"
+        regression_training_job(spark, base, model_path=model_path, report=False)
+    w1, w2 = LinearModel.load(spark, model_path).weights
+    points = valid_vector_points(read_table(spark, base, "vector_lines")).select("line_id", F.col("lat").alias("x1"), F.col("lng").alias("x2"))
+    return points.withColumn("prediction", F.col("x1") * w1 + F.col("x2") * w2)

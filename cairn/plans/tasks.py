@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from cairn.functions.geo import rounded_haversine_km
 from cairn.operators.clustering import ClusterModel, fit_kmeans
-from cairn.operators.relational import group_collect, rank_by_frequency, value_frequency
-from cairn.operators.sinks import quarantine_sink, single_file_sink, text_sink
+from cairn.operators.relational import number_in_order, rank_by_frequency, value_frequency
+from cairn.operators.sinks import quarantine_sink, text_sink
 from cairn.session import run_dir
 from cairn.sources.lines import task_points, task_records, vectors
 from cairn.sources.tables import read_table
-from cairn.sources.messages import landed_stream
-from cairn.streaming.runner import batch_folder, foreach_batch
+from cairn.sources.messages import landed_stream, table_files
+from cairn.streaming.runner import batch_folder, foreach_batch, places
 
 # The clustering the task jobs are defined with: three clusters, at most 300 rounds.
 TASK_K = 3
@@ -30,7 +30,7 @@ TASK_SEED = 7
 
 
 def parsed_task_lines(spark: SparkSession, base: str) -> DataFrame:
-    return task_points(read_table(spark, base, "task_lines", spread_rows=True))
+    return task_points(read_table(spark, base, "task_lines"))
 
 
 def task_points_of(spark: SparkSession, base: str) -> DataFrame:
@@ -79,7 +79,7 @@ SELECT line_id, value, reason FROM (
 
 def task_line_typed_scan(spark: SparkSession, base: str) -> DataFrame:
     """Every task line as nine named, typed fields plus whether it can be clustered."""
-    return task_records(read_table(spark, base, "task_lines", spread_rows=True))
+    return task_records(read_table(spark, base, "task_lines"))
 
 
 TASK_LINE_TYPED_SCAN_SQL = """
@@ -173,12 +173,16 @@ def cluster_members(labelled_dir: str, lines: DataFrame, cluster: int = 2) -> Da
 
 
 def task_cluster_members_job(spark: SparkSession, base: str, cluster: int = 2, labelled_dir: str | None = None,
-                             out: str | None = None) -> DataFrame:
-    """List the task ids of one cluster from the labelled lines and write them as one file."""
+                             out: str | None = None, files: int | None = None) -> DataFrame:
+    """List the task ids of one cluster from the labelled lines and write them as text.
+
+    Every task writes a file, unless `files` sets their number.
+    """
     if labelled_dir is None:
         _, _, labelled_dir = run_task_clustering(spark, base, report=False)
     members = cluster_members(labelled_dir, read_table(spark, base, "task_lines"), cluster)
-    single_file_sink(members, out or f"{run_dir(spark, 'task-members')}/members", "task_id", ["line_id"])
+    written = members.repartition(files) if files else members
+    text_sink(written, out or f"{run_dir(spark, 'task-members')}/members", "task_id")
     return members
 
 
@@ -207,11 +211,11 @@ def task_cluster_cost(spark: SparkSession, base: str, model_path: str | None = N
     return _model(spark, points, model_path).cost(points)
 
 
-def cluster_group_collect(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
-    """Task ids of each cluster gathered into one list sorted by code point."""
+def task_cluster_positions(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Task ids of each cluster in order of code points: cluster, position (from 1) and task_id."""
     assigned, _ = _assigned(spark, base, model_path)
-    grouped = group_collect(assigned, "cluster", "task_id", out="task_ids", count_col="n_tasks")
-    return grouped.select("cluster", "n_tasks", "task_ids")
+    return number_in_order(assigned.select("cluster", "task_id"), "cluster", "task_id", "position").select(
+        "cluster", "position", "task_id")
 
 
 def _with_centre_km(assigned: DataFrame, model: ClusterModel) -> DataFrame:
@@ -266,13 +270,13 @@ def valid_vector_points(vector_lines: DataFrame) -> DataFrame:
 def point_cluster_predict(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Assign new points to the nearest centre of the task clustering model."""
     model = _model(spark, task_points_of(spark, base), model_path)
-    return model.assign(valid_vector_points(read_table(spark, base, "vector_lines", spread_rows=True))) \
+    return model.assign(valid_vector_points(read_table(spark, base, "vector_lines"))) \
                 .select("line_id", "lat", "lng", "cluster")
 
 
 def vector_line_parse(spark: SparkSession, base: str) -> DataFrame:
     """Space-separated numeric vectors of any length, with a validity flag."""
-    return vectors(read_table(spark, base, "vector_lines", spread_rows=True)).select("line_id", "features", "valid")
+    return vectors(read_table(spark, base, "vector_lines")).select("line_id", "features", "valid")
 
 
 VECTOR_LINE_PARSE_SQL = """
@@ -308,20 +312,20 @@ def score_point_stream(stream: DataFrame, model: ClusterModel, out: str, checkpo
 
 
 def point_stream_cluster_assign(spark: SparkSession, base: str, model_path: str | None = None,
-                                trigger: str | None = None) -> DataFrame:
+                                out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Score a stream of new points with the saved task clustering model.
 
     Without `model_path` the task clustering job runs first and its saved model is
     used; the stream loads the model once.
     """
-    work = run_dir(spark, "point-stream")
+    out, checkpoint = places(spark, "point-stream", out, checkpoint)
     if model_path is None:
-        model_path = f"{work}/model"
+        model_path = f"{run_dir(spark, 'point-model')}/model"
         run_task_clustering(spark, base, model_path=model_path, report=False)
     model = ClusterModel.load(spark, model_path)
-    stream = landed_stream(spark, base, VECTOR_SCHEMA, file_glob="vector_lines.parquet")
-    score_point_stream(stream, model, f"{work}/out", f"{work}/checkpoint", trigger)
-    return spark.read.parquet(f"{work}/out/valid").select("line_id", "lat", "lng", "cluster")
+    stream = landed_stream(spark, table_files(base, "vector_lines"), VECTOR_SCHEMA)
+    score_point_stream(stream, model, out, checkpoint, trigger=None)
+    return spark.read.parquet(f"{out}/valid").select("line_id", "lat", "lng", "cluster")
 
 
 def task_cluster_status_mix(spark: SparkSession, base: str) -> DataFrame:
@@ -330,7 +334,7 @@ def task_cluster_status_mix(spark: SparkSession, base: str) -> DataFrame:
     Profiles what each location group holds; status and price come from the typed
     fields of the same lines (NULL when unparsable, and then not counted).
     """
-    records = task_records(read_table(spark, base, "task_lines", spread_rows=True)).filter("valid")
+    records = task_records(read_table(spark, base, "task_lines")).filter("valid")
     model = fit_task_model(records.select("lat", "lng"))
     assigned = model.assign(records)
     return assigned.groupBy("cluster").agg(

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from cairn.functions.text import words
 from cairn.operators.relational import top_k
-from cairn.session import run_dir
 from cairn.sources.tables import read_table
-from cairn.streaming.runner import batch_folder, foreach_batch, windowed_aggregate
-from cairn.sources.messages import landed_stream
+from cairn.streaming.runner import batch_folder, foreach_batch, places, windowed_aggregate
+from cairn.sources.messages import landed_stream, table_files
 
 # Lateness the streaming word counts allow for lines arriving out of order.
 WORD_LATENESS = "5 minutes"
@@ -38,7 +37,7 @@ def count_words(lines: DataFrame, value: str = "value", by: tuple[str, ...] = ()
 
 def word_count(spark: SparkSession, base: str) -> DataFrame:
     """Count each distinct word over all text lines."""
-    return count_words(read_table(spark, base, "word_lines", spread_rows=True))
+    return count_words(read_table(spark, base, "word_lines"))
 
 
 WORD_COUNT_SQL = """
@@ -51,7 +50,7 @@ GROUP BY word
 
 def word_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Explode text lines into one row per word with its position."""
-    return tokens(read_table(spark, base, "word_lines", spread_rows=True))
+    return tokens(read_table(spark, base, "word_lines"))
 
 
 WORD_TOKENS_SQL = """
@@ -63,7 +62,7 @@ FROM (SELECT line_id, list_filter(string_split(value, ' '), lambda x: x <> '') A
 
 def word_top_k(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The k most frequent words, ranked by count descending then word ascending."""
-    counts = count_words(read_table(spark, base, "word_lines", spread_rows=True))
+    counts = count_words(read_table(spark, base, "word_lines"))
     return top_k(counts, [F.col("n").desc(), F.col("word").asc()], k).select("rank", "word", "n")
 
 
@@ -76,10 +75,12 @@ SELECT CAST(rank AS INTEGER) AS rank, word, n FROM (
 
 
 def _word_windows(size: str, slide: str | None = None):
+    """Counts per window and word; for sliding windows, counts per step are added up."""
     def build(rows: DataFrame) -> DataFrame:
-        win = F.window("arrived_at", size, slide) if slide else F.window("arrived_at", size)
-        exploded = rows.select(win.alias("w"), F.explode(words("value")).alias("word"))
+        exploded = rows.select(F.window("arrived_at", slide or size).alias("w"), F.explode(words("value")).alias("word"))
         counted = exploded.groupBy("w", "word").agg(F.count(F.lit(1)).alias("n"))
+        if slide:
+            counted = counted.groupBy(F.window(F.window_time("w"), size, slide).alias("w"), "word").agg(F.sum("n").alias("n"))
         return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                               "word", "n")
     return build
@@ -88,28 +89,20 @@ def _word_windows(size: str, slide: str | None = None):
 WORD_LINE_SCHEMA = "line_id bigint, arrived_at timestamp, value string"
 
 
-def word_window_counts(spark: SparkSession, stream: DataFrame, batch_source: DataFrame, size: str,
-                       slide: str | None = None, lateness: str = WORD_LATENESS,
-                       trigger: str | None = None, name: str = "word-windows") -> DataFrame:
+def word_window_counts(spark: SparkSession, base: str, size: str, slide: str | None, lateness: str, name: str,
+                       out: str | None, checkpoint: str | None) -> DataFrame:
     """Word counts per event-time window of arrival, as an append-mode streaming aggregate."""
-    work = run_dir(spark, name)
-    return windowed_aggregate(stream, batch_source, _word_windows(size, slide), "arrived_at", lateness, size,
-                              out=f"{work}/out", checkpoint=f"{work}/checkpoint", trigger=trigger,
-                              keys=["window_start", "word"])
-
-
-def _word_streams(spark: SparkSession, base: str):
-    stream = landed_stream(spark, base, WORD_LINE_SCHEMA, file_glob="word_lines.parquet",
-                           spread=spark.sparkContext.defaultParallelism)
-    return stream, read_table(spark, base, "word_lines", spread_rows=True)
+    out, checkpoint = places(spark, name, out, checkpoint)
+    stream = landed_stream(spark, table_files(base, "word_lines"), WORD_LINE_SCHEMA)
+    return windowed_aggregate(stream, read_table(spark, base, "word_lines"), _word_windows(size, slide), "arrived_at",
+                              lateness, size, out, checkpoint, keys=["window_start", "word"])
 
 
 def word_minute_count(spark: SparkSession, base: str, lateness: str = WORD_LATENESS,
-                      trigger: str | None = None) -> DataFrame:
+                      out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Streaming word counts per one-minute window of arrival time, emitted once final."""
-    stream, batch = _word_streams(spark, base)
-    out = word_window_counts(spark, stream, batch, "1 minute", None, lateness, trigger, "word-minute")
-    return out.select("window_start", "word", "n")
+    rows = word_window_counts(spark, base, "1 minute", None, lateness, "word-minute", out, checkpoint)
+    return rows.select("window_start", "word", "n")
 
 
 WORD_MINUTE_COUNT_SQL = """
@@ -122,11 +115,10 @@ GROUP BY ALL
 
 def word_sliding_window_count(spark: SparkSession, base: str, size: str = "10 seconds",
                               slide: str = "1 second", lateness: str = WORD_LATENESS,
-                              trigger: str | None = None) -> DataFrame:
+                              out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Word counts over the last 10 seconds of the stream, refreshed every second."""
-    stream, batch = _word_streams(spark, base)
-    out = word_window_counts(spark, stream, batch, size, slide, lateness, trigger, "word-sliding")
-    return out.select("window_start", "word", "n")
+    rows = word_window_counts(spark, base, size, slide, lateness, "word-sliding", out, checkpoint)
+    return rows.select("window_start", "word", "n")
 
 
 WORD_SLIDING_WINDOW_COUNT_SQL = """
@@ -139,15 +131,14 @@ GROUP BY ALL
 
 
 def word_stream_batch_count(spark: SparkSession, base: str, lateness: str = WORD_LATENESS,
-                            trigger: str | None = None) -> DataFrame:
+                            out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Word counts within each one-second batch of arrival; counts never carry over.
 
     A batch is the second a line arrived in, so a second split across two
     micro-batches still gives one count per word.
     """
-    stream, batch = _word_streams(spark, base)
-    out = word_window_counts(spark, stream, batch, "1 second", None, lateness, trigger, "word-batches")
-    return out.select(F.col("window_start").alias("batch_start"), "word", "n")
+    rows = word_window_counts(spark, base, "1 second", None, lateness, "word-batches", out, checkpoint)
+    return rows.select(F.col("window_start").alias("batch_start"), "word", "n")
 
 
 WORD_STREAM_BATCH_COUNT_SQL = """
@@ -166,3 +157,30 @@ def micro_batch_word_counts(stream: DataFrame, out: str, checkpoint: str, trigge
     def handle(batch: DataFrame, batch_id: int) -> None:
         count_words(batch).write.mode("overwrite").parquet(batch_folder(out, batch_id))
     return foreach_batch(stream, handle, checkpoint, trigger=trigger)
+
+
+def day_word_counts(spark: SparkSession, folder: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Word counts per day of delivery over text files that arrive in `folder`/day=yyyy-MM-dd.
+
+    The files are read as a stream. Each batch writes its own counts, replaced if the batch is
+    retried, and the result adds them up; with `out` and `checkpoint` given, a later run reads only
+    files that arrived since. A line break of any kind ends a word.
+    """
+    out, checkpoint = places(spark, "day-words", out, checkpoint)
+    lines = spark.readStream.schema("value string, day date").text(folder)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        count_words(batch, by=("day",)).write.mode("overwrite").parquet(batch_folder(out, batch_id))
+
+    foreach_batch(lines, handle, checkpoint)
+    counts = spark.read.schema("day date, word string, n bigint, batch_id bigint").parquet(out)
+    return counts.groupBy("day", "word").agg(F.sum("n").alias("n"))
+
+
+DAY_WORD_COUNTS_SQL = """
+SELECT CAST(arrived_at AS DATE) AS day, word, count(*) AS n
+FROM (SELECT arrived_at, unnest(string_split(replace(replace(value, chr(13), ' '), chr(10), ' '), ' ')) AS word
+      FROM word_lines WHERE value IS NOT NULL)
+WHERE word <> ''
+GROUP BY ALL
+"""

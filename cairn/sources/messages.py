@@ -38,8 +38,7 @@ def kafka_reader_options(brokers: str, topic: str, starting_offsets: str = "earl
     `min_partitions` splits the topic partitions across more readers. A restarted
     query resumes from its checkpoint and ignores `starting_offsets`.
     """
-    opts = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": starting_offsets,
-            "failOnDataLoss": "false"}
+    opts = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": starting_offsets}
     if min_partitions:
         opts["minPartitions"] = str(min_partitions)
     opts.update(extra or {})
@@ -65,30 +64,30 @@ def kafka_stream(spark: SparkSession, brokers: str, topic: str, **kwargs) -> Dat
     return kafka_envelope(raw)
 
 
-def landed_message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                          max_files_per_trigger: int | None = None, spread: int | None = None) -> DataFrame:
-    """A streaming DataFrame over message records landed as Parquet files in `folder`.
+def landed_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame over message records landed as Parquet files under `path`.
 
     Files are picked up once each, in arrival order; the checkpoint of the query
     remembers which were read, so a restart resumes without loss or repeats.
     """
-    return landed_stream(spark, folder, MESSAGE_SCHEMA, file_glob, max_files_per_trigger, spread)
+    return landed_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
 
 
-def landed_stream(spark: SparkSession, folder: str, schema: T.StructType | str, file_glob: str | None = None,
-                  max_files_per_trigger: int | None = None, spread: int | None = None) -> DataFrame:
-    """A streaming DataFrame over any Parquet records landed in `folder` with a fixed schema.
-
-    `spread` redistributes every micro-batch over that many tasks before the
-    per-row work, for landings of a few large files.
-    """
+def landed_stream(spark: SparkSession, path: str, schema: T.StructType | str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame over any Parquet records landed under `path` with a fixed schema."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(folder)
-    return stream.repartition(spread) if spread else stream
+    return reader.parquet(path)
+
+
+def table_files(base: str, name: str) -> str:
+    """A path pattern under which a stream finds table `name`, kept as one file or as a folder.
+
+    A stream source takes a folder or a pattern but not a single file.
+    """
+    return f"{base.rstrip('/')}/{name}.parque[t]"
 
 
 def text_line_stream(spark: SparkSession, folder: str, line_sep: str = "\n",

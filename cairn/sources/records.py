@@ -6,10 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cairn.functions.text import evaluate_once
-
-# One JSON object and nothing around it but white space.
-_ONE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
+from cairn.functions.text import evaluate_once, is_one_object
 
 # The person record type: a name and a 64-bit age.
 PERSON_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.LongType())])
@@ -34,8 +31,8 @@ def parse_json_records(c: Column | str, schema: T.StructType = PERSON_SCHEMA) ->
     """
     text = F.col(c) if isinstance(c, str) else c
     with_corrupt = T.StructType([*schema.fields, T.StructField("_corrupt", T.StringType())])
-    parsed = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    valid = parsed.isNotNull() & parsed["_corrupt"].isNull() & text.rlike(_ONE_OBJECT)
+    parsed = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
+    valid = parsed.isNotNull() & parsed["_corrupt"].isNull() & is_one_object(text)
     record = F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields])
     return F.struct(record.alias("record"), F.coalesce(valid, F.lit(False)).alias("valid"))
 

@@ -12,30 +12,14 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least `min_partitions` tasks (default: the session's parallelism).
-
-    A table stored as one file with one row group is read by a single task, so
-    every per-row parse after it would run on one core. Only such narrow scans are
-    redistributed; a scan that already has enough splits, as any large table does,
-    is returned untouched and costs no shuffle. A session that does not expose the
-    scan's partition count (Spark Connect) reads it as is.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df if current >= target else df.repartition(target)
-
-
-def read_table(spark: SparkSession, base: str, name: str, spread_rows: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, base: str, name: str, partitions: int | None = None) -> DataFrame:
     """Read table `name` from `base`; columns are pruned and filters pushed to the scan.
 
-    `spread_rows` spreads a narrow scan before per-row parsing (see `spread`).
+    `partitions` deals the rows out over that many tasks, for a table kept in one small file
+    whose rows are costly to parse.
     """
     df = spark.read.parquet(table_path(base, name))
-    return spread(df) if spread_rows else df
+    return df.repartition(partitions) if partitions else df
 
 
 def parquet_scan(spark: SparkSession, path: str, options: dict[str, str] | None = None) -> DataFrame:

@@ -11,10 +11,23 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cairn.session import run_dir
+
+
+def places(spark: SparkSession, name: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
+    """Where a job writes and saves its progress: as given, or in a new folder for this run.
+
+    A job that is to resume after a stop needs both.
+    """
+    if (out is None) != (checkpoint is None):
+        raise ValueError("give both an output folder and a checkpoint, or neither")
+    work = run_dir(spark, name)
+    return out or f"{work}/out", checkpoint or f"{work}/checkpoint"
+
 
 def apply_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     if trigger is None:
@@ -88,7 +101,7 @@ def close_open_windows(batch_source: DataFrame, build: Callable[[DataFrame], Dat
 
 def windowed_aggregate(stream: DataFrame, batch_source: DataFrame, build: Callable[[DataFrame], DataFrame],
                        time_col: str, lateness: str, window_length: str, out: str, checkpoint: str,
-                       trigger: str | None = None, keys: list[str] | None = None) -> DataFrame:
+                       keys: list[str] | None = None) -> DataFrame:
     """Run an event-time window aggregation as an append-mode stream and return all windows.
 
     `build` turns a DataFrame of source rows into aggregated rows carrying
@@ -99,9 +112,7 @@ def windowed_aggregate(stream: DataFrame, batch_source: DataFrame, build: Callab
     checkpoint.
     """
     agg = build(stream.withWatermark(time_col, lateness))
-    parquet_sink(agg, out, checkpoint, mode="append", trigger=trigger)
+    parquet_sink(agg, out, checkpoint, mode="append")
     emitted = stream.sparkSession.read.schema(agg.schema).parquet(out)
-    if trigger is not None:
-        return emitted
     tail = close_open_windows(batch_source, build, time_col, emitted, window_length, keys or ["window_start"])
     return emitted.unionByName(tail)

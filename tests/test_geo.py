@@ -7,13 +7,14 @@ from tests.compare import assert_same_rows, duck
 
 
 def test_known_distances(spark):
-    # Coordinate pairs made up for the test, with their known distances.
-    rows = [(1, 29.490295, 106.486654, 29.615467, 106.581515), (2, 10.0, 20.0, 10.0, 20.0), (3, 0.0, 0.0, 0.0, 1.0),
+    # Pairs made up for the test. The first distance was worked out by the spherical law of cosines,
+    # the others are parts of a great circle.
+    rows = [(1, 48.2082, 16.3738, 47.0707, 15.4395), (2, 10.0, 20.0, 10.0, 20.0), (3, 0.0, 0.0, 0.0, 1.0),
             (4, 0.0, 179.5, 0.0, -179.5), (5, 0.0, 0.0, 90.0, 0.0), (6, 0.0, 0.0, 0.0, 180.0),
             (7, None, 1.0, 2.0, 3.0)]
     df = spark.createDataFrame(rows, "pair_id long, lat1 double, lng1 double, lat2 double, lng2 double")
     got = {r["pair_id"]: r["km"] for r in add_distance(df).collect()}
-    assert got == {1: 16.672, 2: 0.0, 3: 111.202, 4: 111.202, 5: 10008.161, 6: 20016.321, 7: None}
+    assert got == {1: 144.568, 2: 0.0, 3: 111.202, 4: 111.202, 5: 10008.161, 6: 20016.321, 7: None}
 
 
 def test_distance_is_symmetric(spark, sf_small):

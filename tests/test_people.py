@@ -1,4 +1,9 @@
+from pyspark.sql import functions as F
+
+from cairn.functions.payload import decode_person
+from cairn.functions.text import is_one_object
 from cairn.plans import people as p
+from cairn.sources.records import person_json_records
 from tests.compare import assert_same_rows, duck
 
 
@@ -43,3 +48,14 @@ def test_publish_encodes_keys(spark, sf_small):
     df = spark.createDataFrame([(1, "O'Neil\\x", 7), (2, None, None)], "line_id long, name string, age long")
     keys = [r["key"] for r in p.encode_person_messages(df).orderBy("value").collect()]
     assert keys == ["{'name':'O\\'Neil\\\\x','age':7}", "{'name':null,'age':null}"]
+
+
+def test_only_one_complete_object_counts(spark):
+    # Made-up lines, most of them broken on purpose.
+    texts = ['{"name":"a","age":1}', ' {"age":1} ', '{"name":"a","age":1} {"x":2}', '{"name":"a","age":1}}', "{'name':'a','age':1}",
+             '{"name":"a"},{"age":1}', '[{"name":"a"}]', "null", "", '{"name":"a"', '{"a":"}{"}', None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "line_id int, value string")
+    strict = rows.select("line_id", is_one_object(F.col("value")).alias("ok"), is_one_object(F.col("value"), True).alias("quoted")).collect()
+    assert {x.line_id for x in strict if x.ok} == {0, 1, 10} and {x.line_id for x in strict if x.quoted} == {0, 1, 4, 10}
+    assert {x.line_id for x in person_json_records(rows).filter("valid").collect()} == {0, 1, 10}
+    assert {x.line_id for x in rows.select("line_id", decode_person("value").alias("d")).filter("d.decoded").collect()} == {0, 1, 4, 10}

@@ -72,15 +72,15 @@ def test_clustering_job_is_stable_and_consistent(spark, sf_mid, scratch):
     assert cost["n_points"] == len(points) and cost["cost"] == pytest.approx(want, rel=1e-9)
 
     members = t.task_cluster_members_job(spark, sf_mid, 2, labelled_dir=f"{scratch}/labelled",
-                                         out=f"{scratch}/members").toPandas()
+                                         out=f"{scratch}/members", files=3).toPandas()
     want_ids = sorted(rows.loc[rows["cluster"] == 2, "line_id"])
     assert sorted(members["line_id"]) == want_ids
-    assert len([f for f in os.listdir(f"{scratch}/members") if f.startswith("part-")]) == 1
+    assert len([f for f in os.listdir(f"{scratch}/members") if f.startswith("part-")]) == 3
 
-    groups = t.cluster_group_collect(spark, sf_mid).toPandas()
-    assert groups["n_tasks"].sum() == len(points)
-    for g in groups.itertuples():
-        assert list(g.task_ids) == sorted(g.task_ids)
+    numbered = t.task_cluster_positions(spark, sf_mid).toPandas().sort_values(["cluster", "position"])
+    assert len(numbered) == len(points)
+    for _, g in numbered.groupby("cluster"):
+        assert list(g["position"]) == list(range(1, len(g) + 1)) and list(g["task_id"]) == sorted(g["task_id"])
 
 
 def test_summary_and_distance(spark, sf_mid):

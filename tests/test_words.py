@@ -48,10 +48,8 @@ def test_micro_batch_counts_reset_every_batch(spark, scratch):
 def test_window_counts_on_empty_input(spark, scratch):
     # An empty landing folder: the stream runs no batch, every window comes from the batch pass.
     empty = spark.createDataFrame([], words.WORD_LINE_SCHEMA)
-    empty.write.parquet(f"{scratch}/in")
-    stream = spark.readStream.schema(words.WORD_LINE_SCHEMA).parquet(f"{scratch}/in")
-    got = words.word_window_counts(spark, stream, empty, "1 minute")
-    assert got.count() == 0
+    empty.write.parquet(f"{scratch}/word_lines.parquet")
+    assert words.word_minute_count(spark, scratch).count() == 0
 
 
 def test_window_counts_resume_after_stop(spark, sf_small, scratch):

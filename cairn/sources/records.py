@@ -31,7 +31,7 @@ def parse_json_records(c: Column | str, schema: T.StructType = PERSON_SCHEMA) ->
     """
     text = F.col(c) if isinstance(c, str) else c
     with_corrupt = T.StructType([*schema.fields, T.StructField("_corrupt", T.StringType())])
-    parsed = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
+    parsed = F.from_json(F.when(text.rlike(r"\S"), text), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
     valid = parsed.isNotNull() & parsed["_corrupt"].isNull() & is_one_object(text)
     record = F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields])
     return F.struct(record.alias("record"), F.coalesce(valid, F.lit(False)).alias("valid"))

@@ -1,5 +1,6 @@
 """Order-insensitive comparison of a Spark result with DuckDB SQL over the same tables."""
 
+import datetime
 import glob
 import math
 import os
@@ -28,6 +29,8 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime.combine(v, datetime.time())
     if hasattr(v, "asDict"):
         return _norm_value(v.asDict())
     if hasattr(v, "tolist"):

@@ -66,16 +66,19 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     texts = docs.filter("text != ''").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     parts = stage(texts.mapInPandas(_hashed, _UNITS), "text-parts")
     place = F.struct("doc_id", "text_key", "start")
-    first = (parts.groupBy("digest", "length").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .filter("first != last").select("digest", "length", "first"))
+    # Written down, this side of the join is a plain table, so a digest with very many places is
+    # split over tasks.
+    first = stage(parts.groupBy("digest", "length").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                  .filter("first != last").select("digest", "length", "first"), "first-places")
     again = (parts.join(first, ["digest", "length"]).filter(~place.eqNullSafe(F.col("first")))
              .select("doc_id", "text_key", "seq", "start", "end", "words", F.col("first.doc_id").alias("kept_doc_id")))
     # From here on, all rows of one document are together; a document bounds their number.
     in_text = Window.partitionBy("doc_id", "text_key").orderBy("seq")
-    runs = (again.withColumns({"copy": F.row_number().over(Window.partitionBy("doc_id", "text_key", "seq").orderBy("start"))})
-            .filter("copy = 1").withColumn("run", F.col("seq") - F.row_number().over(in_text)))
+    runs = again.withColumn("run", F.col("seq") - F.dense_rank().over(in_text))
+    # Repeated rows give every part of a run as many times as there are rows.
+    copies = F.count("*") / (F.max("seq") - F.min("seq") + 1)
     return (runs.groupBy("doc_id", "text_key", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.sum("words") / copies).cast("long").alias("n_words"),
                  F.min("kept_doc_id").alias("kept_doc_id"))
             .filter(F.col("n_words") >= min_words).drop("run"))
 

@@ -94,8 +94,9 @@ def near_duplicate_groups(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     named = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
              .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
     firsts = named.groupBy("root").agg(F.min("first").alias("first"))
-    groups = named.drop("first").join(firsts, "root").select(
-        "fingerprint", F.col("first.doc_id").alias("component_id"), F.col("first.row_id").alias("first_row"))
+    # As a plain table, so that the join splits fingerprints with very many rows over tasks.
+    groups = stage(named.drop("first").join(firsts, "root").select(
+        "fingerprint", F.col("first.doc_id").alias("component_id"), F.col("first.row_id").alias("first_row")), "fingerprint-groups")
     return prints.join(groups, "fingerprint")
 
 

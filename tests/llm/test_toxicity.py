@@ -14,7 +14,7 @@ def test_held_out_documents(spark, sf_mid):
 
 def test_odd_rows(spark):
     # Made up for the test: one word stands for toxic text.
-    rows = [(i, f"plain words number{i} here" + (" blorghest" if i % 5 == 0 else "")) for i in range(400)]
+    rows = [(i, f"plain words number{i}" + (" blorghest" if i % 5 == 0 else "") + " here") for i in range(400)]
     rows += [(1000, None), (1001, ""), (1002, "¡!"), (None, "BLORGHEST"), (1, "repeated id"), (1003, "w" * 300_000)]
     docs = spark.createDataFrame([(*r, 9) for r in rows], "doc_id long, text string, score int")
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)] + [(1000, 0), (3, None), (4, 9)], "doc_id long, toxic int")

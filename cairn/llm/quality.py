@@ -139,30 +139,32 @@ def base_failed(of: str) -> Column:
     return (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
 
 
-def judge(measured: DataFrame, labels: DataFrame, max_good_loss: float = MAX_GOOD_LOSS,
-          fit_rows: int = TREES * TREE_ROWS) -> DataFrame:
-    """Add `anomaly double, base_failed boolean, kept boolean` to rows with `doc_id` and `measures`.
-
-    `labels` has `doc_id` and `quality` (1 good, 0 bad). The forest is fitted on at most
-    `fit_rows` documents labelled good, spread by a hash of their id. The limit for the anomaly
-    score comes from all labelled documents: the one that tells bad from good best while
-    rejecting at most `max_good_loss` of the good. Without labels of both kinds only the base
-    rules reject.
+def fit_judge(measured: DataFrame, labels: DataFrame, max_good_loss: float = MAX_GOOD_LOSS,
+              fit_rows: int = TREES * TREE_ROWS) -> tuple[list, int]:
+    """The forest, and the score step from which on documents are rejected.
+
+    `measured` has `doc_id` and `measures`; `labels` has `doc_id` and `quality` (1 good, 0 bad). The
+    forest is fitted on at most `fit_rows` documents labelled good, spread by a hash of their id.
+    The limit comes from all labelled documents: the one that tells bad from good best while
+    rejecting at most `max_good_loss` of the good. Without labels of both kinds nothing is rejected.
     """
-    measured = measured.withColumn("base_failed", base_failed("measures"))
-    known = (measured.filter(~F.col("base_failed"))
+    known = (measured.filter(~base_failed("measures"))
              .join(labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id")
              .select("doc_id", "quality", "measures"))
     sample = (known.filter("quality = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
               .select(_shares("measures").alias("shares")).collect())
     if not sample:
-        return measured.withColumns({"anomaly": F.lit(0.0), "kept": ~F.col("base_failed")})
+        return [], SCORE_STEPS + 1
     forest = grow_forest(np.array([r.shares for r in sample], dtype=float))
     steps = (known.withColumn("step", F.floor(anomaly(forest, "measures") * SCORE_STEPS).cast("int"))
              .groupBy("step").agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")).collect())
-    limit = score_limit([(r.step, r.good, r.bad) for r in steps], max_good_loss)
-    return (measured.withColumn("anomaly", anomaly(forest, "measures"))
-            .withColumn("kept", ~F.col("base_failed") & (F.floor(F.col("anomaly") * SCORE_STEPS) < limit)))
+    return forest, score_limit([(r.step, r.good, r.bad) for r in steps], max_good_loss)
+
+
+def judge(measured: DataFrame, forest: list, limit: int) -> DataFrame:
+    """Add `base_failed boolean, anomaly double, kept boolean` to rows with `measures`."""
+    judged = measured.withColumns({"base_failed": base_failed("measures"), "anomaly": anomaly(forest, "measures") if forest else F.lit(0.0)})
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.floor(F.col("anomaly") * SCORE_STEPS) < limit))
 
 
 def score_limit(steps: list[tuple[int, int, int]], max_good_loss: float) -> int:
@@ -183,10 +185,15 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     `docs` has `doc_id` and `text`. Null and empty texts have no words and fail the base rules.
     """
-    return judge(stage(docs.select("doc_id", measures("text").alias("measures")), "measures"), labels)
+    measured = stage(docs.select("doc_id", measures("text").alias("measures")), "measures")
+    return judge(measured, *fit_judge(measured, labels))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that neither the base rules nor the forest reject, with the columns of `docs`."""
-    rows = stage(docs.select("doc_id", F.struct("*").alias("row"), measures("text").alias("measures")), "measured")
-    return judge(rows, labels).filter("kept").select("row.*")
+    """The documents that neither the base rules nor the forest reject, with the columns of `docs`.
+
+    Texts are measured twice, once to fit and once to judge, which costs less than a copy of all.
+    """
+    measured = stage(docs.select("doc_id", measures("text").alias("measures")), "measures")
+    rows = docs.select(F.struct("*").alias("row"), measures("text").alias("measures"))
+    return judge(rows, *fit_judge(measured, labels)).filter("kept").select("row.*")

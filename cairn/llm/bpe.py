@@ -9,6 +9,7 @@ end where those of the right half do. From there on both halves keep what they h
 from __future__ import annotations
 
 import base64
+import hashlib
 from itertools import chain
 
 import numpy as np
@@ -24,38 +25,41 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 REACH = 2
 #: Characters that are encoded in one go.
 LEAF = 8192
-_MEMORY = 300_000
+_MEMORY = 100_000
 _SPLIT = regex.compile(PATTERN)
 
 
+class _Pieces(dict):
+    """Ids of pieces; those of recent ones are remembered."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def __missing__(self, piece: str) -> tuple:
+        if len(self) >= _MEMORY:
+            self.clear()
+        ids = self[piece] = tuple(self.encode(piece))
+        return ids
+
+
 class Encoder:
     """Encodes and decodes by the ranks of a vocabulary file: a base64 token and its id a line."""
 
     def __init__(self, ranks: bytes):
         self.ranks = {base64.b64decode(token): int(i) for token, i in (line.split() for line in ranks.splitlines() if line)}
         self.tokens = {i: token for token, i in self.ranks.items()}
-        self._library = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
-        self._known: dict[str, tuple] = {}
-
-    def piece(self, piece: str) -> tuple:
-        """Ids of one piece; those of frequent pieces are remembered."""
-        ids = self._known.get(piece)
-        if ids is None:
-            if len(self._known) >= _MEMORY:
-                self._known.clear()
-            ids = self._known[piece] = tuple(self._library.encode_ordinary(piece))
-        return ids
+        self.decimals = {i: str(i) for i in self.tokens}
+        self._known = _Pieces(self.ranks)
 
     def encode(self, text: str, leaf: int = LEAF) -> np.ndarray:
-        piece = self.piece
-        return np.fromiter(chain.from_iterable([piece(p) for p in pieces(text, leaf)]), dtype=np.int32)
+        return np.fromiter(chain.from_iterable(map(self._known.__getitem__, pieces(text, leaf))), dtype=np.int32)
 
-    def decode(self, ids) -> bytes:
+    def decode(self, ids: list[int]) -> bytes:
         """The bytes of the tokens, joined half by half."""
         if len(ids) > LEAF:
             half = len(ids) // 2
             return self.decode(ids[:half]) + self.decode(ids[half:])
-        return b"".join([self.tokens[i] for i in ids])
+        return b"".join(map(self.tokens.__getitem__, ids))
 
 
 def pieces(text: str, leaf: int = LEAF) -> list[str]:
@@ -131,11 +135,18 @@ def decode(ids: Column, ranks: Broadcast) -> Column:
     return of_ids(ids)
 
 
-def ids_digest(ids: Column) -> Column:
-    """SHA-256 of the decimal ids joined by spaces."""
+def digests(ids: Column, ranks: Broadcast) -> Column:
+    """Column of `struct<n_tokens, ids_sha256, decoded_sha256>`: the number of ids, and digests of the
+    decimal ids joined by spaces and of the decoded bytes."""
 
-    @F.pandas_udf("binary")
-    def of_ids(rows: pd.Series) -> pd.Series:
-        return pd.Series([" ".join(map(str, x.tolist())).encode() for x in rows], dtype=object)
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def of_ids(rows: pd.Series) -> pd.DataFrame:
+        encoder = _encoder(ranks)
+        found = []
+        for row in rows:
+            one = row.tolist()
+            line = " ".join(map(encoder.decimals.__getitem__, one)).encode()
+            found.append((len(one), hashlib.sha256(line).hexdigest(), hashlib.sha256(encoder.decode(one)).hexdigest()))
+        return pd.DataFrame(found, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return F.sha2(of_ids(ids), 256)
+    return of_ids(ids)

@@ -55,9 +55,9 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Number and digest of every document's tokens, and digest of the bytes they decode to."""
     ranks = bpe.load_ranks(spark, ranks_path())
-    tokens = docs.select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
-    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), bpe.ids_digest(F.col("ids")).alias("ids_sha256"),
-                         F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    # One function feeds the other within a task, so ids never leave it.
+    found = docs.select("doc_id", bpe.digests(bpe.encode(F.col("text"), ranks), ranks).alias("tokens"))
+    return found.select("doc_id", "tokens.*")
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark import Broadcast
@@ -26,6 +28,7 @@ REACH = 2
 #: Characters that are encoded in one go.
 LEAF = 8192
 _MEMORY = 100_000
+_HANDED_ON = 128
 _SPLIT = regex.compile(PATTERN)
 
 
@@ -114,12 +117,18 @@ def load_ranks(spark: SparkSession, path: str) -> Broadcast:
 
 
 def encode(text: Column, ranks: Broadcast) -> Column:
-    """Column of token ids, `array<int>`; null texts count as empty."""
+    """Column of token ids, `array<int>`; null texts count as empty.
 
-    @F.pandas_udf("array<int>")
-    def of_texts(texts: pd.Series) -> pd.Series:
+    Ids are handed on a few texts at a time, so a task never holds those of a whole batch.
+    """
+
+    @F.arrow_udf("array<int>")
+    def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(ranks)
-        return pd.Series([encoder.encode(t) for t in texts], dtype=object)
+        for texts in batches:
+            for start in range(0, len(texts), _HANDED_ON):
+                some = texts.slice(start, _HANDED_ON).to_pylist()
+                yield pa.array([encoder.encode(t) for t in some], pa.list_(pa.int32()))
 
     return of_texts(F.coalesce(text, F.lit("")))
 
@@ -135,18 +144,18 @@ def decode(ids: Column, ranks: Broadcast) -> Column:
     return of_ids(ids)
 
 
-def digests(ids: Column, ranks: Broadcast) -> Column:
-    """Column of `struct<n_tokens, ids_sha256, decoded_sha256>`: the number of ids, and digests of the
-    decimal ids joined by spaces and of the decoded bytes."""
+def digests(text: Column, ranks: Broadcast) -> Column:
+    """Column of `struct<n_tokens, ids_sha256, decoded_sha256>`: the number of a text's ids, and digests
+    of the decimal ids joined by spaces and of the bytes that the ids decode to."""
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def of_ids(rows: pd.Series) -> pd.DataFrame:
+    def of_texts(texts: pd.Series) -> pd.DataFrame:
         encoder = _encoder(ranks)
         found = []
-        for row in rows:
-            one = row.tolist()
-            line = " ".join(map(encoder.decimals.__getitem__, one)).encode()
-            found.append((len(one), hashlib.sha256(line).hexdigest(), hashlib.sha256(encoder.decode(one)).hexdigest()))
+        for one in texts:
+            ids = encoder.encode(one).tolist()
+            line = " ".join(map(encoder.decimals.__getitem__, ids)).encode()
+            found.append((len(ids), hashlib.sha256(line).hexdigest(), hashlib.sha256(encoder.decode(ids)).hexdigest()))
         return pd.DataFrame(found, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return of_ids(ids)
+    return of_texts(F.coalesce(text, F.lit("")))

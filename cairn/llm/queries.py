@@ -55,9 +55,7 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Number and digest of every document's tokens, and digest of the bytes they decode to."""
     ranks = bpe.load_ranks(spark, ranks_path())
-    # One function feeds the other within a task, so ids never leave it.
-    found = docs.select("doc_id", bpe.digests(bpe.encode(F.col("text"), ranks), ranks).alias("tokens"))
-    return found.select("doc_id", "tokens.*")
+    return docs.select("doc_id", bpe.digests(F.col("text"), ranks).alias("tokens")).select("doc_id", "tokens.*")
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:

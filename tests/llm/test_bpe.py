@@ -46,3 +46,12 @@ def test_digests(spark):
         assert tuple(row) == (doc_id, len(ids), *want)
     assert queries.token_digests(spark, docs.limit(0)).count() == 0
     assert os.path.basename(queries.ranks_path()) == queries.RANKS
+
+
+def test_columns_of_ids_round_trip(spark):
+    texts = [f"text {i} " * (i % 7) for i in range(1000)] + [None, "", "é🙂 " * 20_000]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    ranks = bpe.load_ranks(spark, queries.ranks_path())
+    ids = docs.select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
+    got = {r.doc_id: (r.ids, bytes(r.text)) for r in ids.select("doc_id", "ids", bpe.decode(F.col("ids"), ranks).alias("text")).collect()}
+    assert got == {i: (LIBRARY.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(texts)}

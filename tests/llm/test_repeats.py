@@ -43,3 +43,13 @@ def test_one_text_repeating_itself(spark):
     docs = spark.createDataFrame([(1, f"{passage}\n{passage}\n{passage}")], "doc_id long, text string")
     assert repeats.cut_repeats(docs).first().text.strip() == passage
     assert repeats.cut_repeats(docs.limit(0)).count() == 0
+
+
+def test_passages_without_sentences_are_found_wherever_they_are_pasted(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    passages = {i: words(f"p{i}x", repeats.MIN_WORDS + repeats.REACH - 1) for i in range(40)}
+    rows = [(i, f"{words(f'a{i}x', 9)} {p} {words(f'b{i}x', 9)}") for i, p in passages.items()]
+    rows += [(100 + i, f"{words(f'c{i}x', 20)} {p} {words(f'd{i}x', 5)}") for i, p in passages.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.kept_doc_id) for r in repeats.repeated_passages(docs).collect()}
+    assert found == {(100 + i, i) for i in passages}

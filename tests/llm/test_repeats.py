@@ -53,3 +53,13 @@ def test_passages_without_sentences_are_found_wherever_they_are_pasted(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {(r.doc_id, r.kept_doc_id) for r in repeats.repeated_passages(docs).collect()}
     assert found == {(100 + i, i) for i in passages}
+
+
+def test_only_what_stands_together_earlier_is_cut(spark):
+    first, second = prose("first", 24), prose("second", 24)
+    rows = [(1, f"{first} {prose('a', 40)}"), (2, f"{second} {prose('b', 40)}"), (3, f"{first} {second}"), (4, "Again " * 70)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id: r.text for r in repeats.cut_repeats(docs).collect()}
+    assert {i: left[i] for i in (1, 2, 3)} == dict(rows[:3])
+    # The place that keeps a passage stays whole, also where a text repeats one word.
+    assert len(left[4].split()) >= repeats.MIN_WORDS

@@ -1,7 +1,7 @@
 """Licences named in texts, by ordered signature rules.
 
-Every rule is a regular expression for one way to name one licence. Only texts that hold a
-keyword reach the rules, and only rules whose own keyword the text holds are tried. Where
+Every rule is a regular expression for one way to name one licence. Only rules whose own keyword
+the text holds are tried. Where
 detections overlap, one that lies within a detection of the same or a better priority is dropped:
 a plain "BSD License" within "BSD 3-Clause License" says nothing new. All of it is column
 expressions.
@@ -56,12 +56,12 @@ LICENCES = [
     ("odbl", r"ODbL-1\.0", {"database license": r"open (?:data commons open )?database license"}, "opendatacommons.org/licenses/odbl"),
     ("odc-by", r"ODC-By-1\.0", {"open data commons": r"open data commons attribution license"}, "opendatacommons.org/licenses/by"),
     ("cc0", r"CC0-1\.0", {"cc0": r"cc0(?: 1\.0)?(?: universal)?"}, "creativecommons.org/publicdomain/zero"),
-    ("cc-by", r"CC-BY-[1-4]\.[05]", {"cc": r"cc[- ]by(?![- ](?:nc|sa|nd|non|share|no))", "creative commons": r"creative commons attribution(?![- ](?:nc|sa|nd|non|share|no))"}, "creativecommons.org/licenses/by/"),
-    ("cc-by-sa", r"CC-BY-SA-[1-4]\.[05]", {"cc": r"cc[- ]by[- ]sa", "creative commons": r"creative commons attribution[- ]share[- ]?alike"}, "creativecommons.org/licenses/by-sa/"),
-    ("cc-by-nd", r"CC-BY-ND-[1-4]\.[05]", {"cc": r"cc[- ]by[- ]nd", "creative commons": r"creative commons attribution[- ]no[- ]?deriv\w*"}, "creativecommons.org/licenses/by-nd/"),
-    ("cc-by-nc", r"CC-BY-NC-[1-4]\.[05]", {"cc": r"cc[- ]by[- ]nc(?![- ](?:sa|nd|share|no))", "creative commons": r"creative commons attribution[- ]non[- ]?commercial(?![- ](?:sa|nd|share|no))"}, "creativecommons.org/licenses/by-nc/"),
-    ("cc-by-nc-sa", r"CC-BY-NC-SA-[1-4]\.[05]", {"cc": r"cc[- ]by[- ]nc[- ]sa", "creative commons": r"creative commons attribution[- ]non[- ]?commercial[- ]share[- ]?alike"}, "creativecommons.org/licenses/by-nc-sa/"),
-    ("cc-by-nc-nd", r"CC-BY-NC-ND-[1-4]\.[05]", {"cc": r"cc[- ]by[- ]nc[- ]nd", "creative commons": r"creative commons attribution[- ]non[- ]?commercial[- ]no[- ]?deriv\w*"}, "creativecommons.org/licenses/by-nc-nd/"),
+    ("cc-by", r"CC-BY-[1-4]\.[05]", {"cc by": r"cc[- ]by(?![- ](?:nc|sa|nd|non|share|no))", "creative commons": r"creative commons attribution(?![- ](?:nc|sa|nd|non|share|no))"}, "creativecommons.org/licenses/by/"),
+    ("cc-by-sa", r"CC-BY-SA-[1-4]\.[05]", {"cc by": r"cc[- ]by[- ]sa", "creative commons": r"creative commons attribution[- ]share[- ]?alike"}, "creativecommons.org/licenses/by-sa/"),
+    ("cc-by-nd", r"CC-BY-ND-[1-4]\.[05]", {"cc by": r"cc[- ]by[- ]nd", "creative commons": r"creative commons attribution[- ]no[- ]?deriv\w*"}, "creativecommons.org/licenses/by-nd/"),
+    ("cc-by-nc", r"CC-BY-NC-[1-4]\.[05]", {"cc by": r"cc[- ]by[- ]nc(?![- ](?:sa|nd|share|no))", "creative commons": r"creative commons attribution[- ]non[- ]?commercial(?![- ](?:sa|nd|share|no))"}, "creativecommons.org/licenses/by-nc/"),
+    ("cc-by-nc-sa", r"CC-BY-NC-SA-[1-4]\.[05]", {"cc by": r"cc[- ]by[- ]nc[- ]sa", "creative commons": r"creative commons attribution[- ]non[- ]?commercial[- ]share[- ]?alike"}, "creativecommons.org/licenses/by-nc-sa/"),
+    ("cc-by-nc-nd", r"CC-BY-NC-ND-[1-4]\.[05]", {"cc by": r"cc[- ]by[- ]nc[- ]nd", "creative commons": r"creative commons attribution[- ]non[- ]?commercial[- ]no[- ]?deriv\w*"}, "creativecommons.org/licenses/by-nc-nd/"),
 ]
 #: Names that leave the version open.
 FAMILIES = [
@@ -75,14 +75,17 @@ FAMILIES = [
 ]
 #: How sure a detection is, by priority; the first is the best.
 CONFIDENCE = [1.0, 0.95, 0.9, 0.8, 0.6]
-#: A text without any of these holds no licence that the rules know.
-KEYWORDS = ["licen", "spdx", "gpl", "creativecommons", "creative commons", "cc by", "cc-by", "cc0", "public domain",
-            "all rights reserved", "proprietary and", "opensource.org", "gnu.org", "mozilla.org/mpl", "eclipse.org/legal", "wtfpl",
-            "joinup.ec", "opendatacommons", "sil.org/ofl"]
+# White space, and what a name may have between two words: where it goes on in a new line, comment
+# marks may begin that line.
+_SPACE = r"\s\u0085\u00a0\u2000-\u200a\u2028\u2029\u202f\u3000"
+_BREAK = rf"(?:[{_SPACE}]*[\r\n][{_SPACE}*#/;%!|>-]*|[{_SPACE}]+)"
 
 
 def signature_rules() -> list[tuple[int, str, str, str]]:
-    """Priority, label, keyword and pattern of every rule, best first; for texts in lower case."""
+    """Priority, label, keyword and pattern of every rule, best first; for texts in lower case.
+
+    A text that the pattern matches holds every word of the keyword.
+    """
     edge, end = r"(?<![a-z0-9])", r"(?![a-z0-9])"
     rules = []
     for label, spdx, names, page in LICENCES:
@@ -97,7 +100,8 @@ def signature_rules() -> list[tuple[int, str, str, str]]:
                       (3, label, keyword, rf"{edge}{name}{end}" if whole else rf"{edge}{name}[- ]licensed{end}")]
     for label, name, keyword in FAMILIES:
         rules += [(4, label, keyword, rf"{edge}{name}{end}" if " " in name or len(label) > 3 else rf"{edge}{name} licen[cs]e{end}")]
-    return sorted(rules, key=lambda rule: rule[0])
+    spaced = lambda pattern: pattern.replace("[- ]", "(?:-| )").replace(" ", _BREAK)
+    return sorted(((priority, label, keyword, spaced(pattern)) for priority, label, keyword, pattern in rules), key=lambda rule: rule[0])
 
 
 def _places(text: Column, pattern: Column) -> Column:
@@ -119,9 +123,9 @@ def _holds_any(text: Column, keywords: list[str]) -> Column:
 
 
 def searched(text: Column) -> Column:
-    """The text with A-Z in lower case if it has a keyword, else null."""
+    """The text with A-Z in lower case."""
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.when(_holds_any(text, KEYWORDS), F.translate(text, capitals, capitals.lower()))
+    return F.translate(text, capitals, capitals.lower())
 
 
 def detections(lower: str) -> Column:
@@ -129,9 +133,12 @@ def detections(lower: str) -> Column:
 
     `lower` names a column of `searched` texts. `start` and `end` count characters.
     """
-    rules = F.array(*(F.struct(F.lit(priority).alias("priority"), F.lit(label).alias("label"), F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern"))
-                      for priority, label, keyword, pattern in signature_rules()))
-    tried = F.filter(rules, lambda rule: F.contains(F.col(lower), rule["keyword"]) & F.rlike(F.col(lower), rule["pattern"]))
+    by_keyword: dict[str, list[Column]] = {}
+    for priority, label, keyword, pattern in signature_rules():
+        by_keyword.setdefault(keyword, []).append(F.struct(F.lit(priority).alias("priority"), F.lit(label).alias("label"), F.lit(pattern).alias("pattern")))
+    groups = F.array(*(F.struct(F.array(*map(F.lit, keyword.split())).alias("words"), F.array(*rules).alias("rules")) for keyword, rules in by_keyword.items()))
+    held = F.filter(groups, lambda group: F.forall(group["words"], lambda word: F.contains(F.col(lower), word)))
+    tried = F.filter(F.flatten(F.transform(held, lambda group: group["rules"])), lambda rule: F.rlike(F.col(lower), rule["pattern"]))
     found = F.flatten(F.transform(tried, lambda rule: F.transform(
         _places(F.col(lower), rule["pattern"]),
         lambda place: F.struct(place["start"].alias("start"), (-place["end"]).alias("back"), rule["priority"].alias("priority"), rule["label"].alias("label")))))
@@ -145,7 +152,7 @@ def detections(lower: str) -> Column:
         kept = F.concat(seen["kept"], F.array(F.struct(one["start"].alias("start"), (-one["back"]).alias("end"), one["priority"].alias("priority"), one["label"].alias("label"))))
         return F.struct(reach.alias("reach"), F.when(inside, seen["kept"]).otherwise(kept).alias("kept"))
 
-    return F.when(F.col(lower).isNotNull(), F.aggregate(F.array_sort(F.array_distinct(found)), none, add, lambda seen: seen["kept"]))
+    return F.aggregate(F.array_sort(F.array_distinct(found)), none, add, lambda seen: seen["kept"])
 
 
 def _count_words(text: Column) -> Column:
@@ -159,7 +166,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
       `first_word` and `last_word`, the numbers of their first words, null without any;
     - `base_labels`, those of the phrases, and `labels`, those of the rules too: distinct, sorted
       and joined by commas, empty if there are none;
-    - `detections` as above, null in texts without a keyword; `score`, how sure the best is.
+    - `detections` as above; `score`, how sure the best is.
 
     Null texts count as empty. Matching ignores the case of A-Z only.
     """

@@ -46,3 +46,22 @@ def test_rules_are_many_valid_and_gated():
     assert len(rules) > 200 and [r[0] for r in rules] == sorted(r[0] for r in rules)
     for _, _, keyword, pattern in rules:
         assert re.compile(pattern) and keyword == keyword.lower()
+
+
+def test_every_name_is_found_without_other_hints(spark):
+    names = {
+        "Released under the MIT": "mit", "released under Expat": "mit", "MIT No Attribution": "mit-0", "Apache License 1.1": "apache-1", "Apache\n# Software License,\n# Version 2.0": "apache-2",
+        "FreeBSD": "bsd-2-clause", "BSD 3-Clause": "bsd-3-clause", "original BSD": "bsd-4-clause", "distributed under ISC": "isc", "provided under zlib": "zlib",
+        "GNU General Public\n * License v1": "gpl-1", "GPL v2": "gpl-2", "GNU General\r\n// Public License, version 3": "gpl-3", "GNU Lesser General Public\nLicense 2.1": "lgpl-2",
+        "LGPL v3": "lgpl-3", "GNU Affero General\tPublic License 3": "agpl-3", "Free\nDocumentation License": "gfdl", "Mozilla Public\nLicense 1.1": "mpl-1",
+        "Mozilla\u00a0Public License 2.0": "mpl-2", "Eclipse Public License - v 1.0": "epl-1", "Eclipse Public\n-- License 2.0": "epl-2", "European\nUnion Public Licence": "eupl",
+        "Common Development and\nDistribution License": "cddl", "Boost\nSoftware License": "boost", "Artistic\nLicense": "artistic", "released under Unlicense": "unlicense",
+        "Do What The Fuck You\nWant To Public License": "wtfpl", "Python Software\nFoundation License": "python", "available under PostgreSQL": "postgresql",
+        "SIL Open\nFont License": "ofl", "Open Database\nLicense": "odbl", "Open Data Commons\nAttribution License": "odc-by", "CC0 1.0": "cc0", "CC\nBY 4.0": "cc-by",
+        "CC BY-SA": "cc-by-sa", "Creative Commons\nAttribution-NoDerivs": "cc-by-nd", "CC-BY-NC": "cc-by-nc", "CC BY\nNC SA": "cc-by-nc-sa", "CC-BY-NC-ND": "cc-by-nc-nd",
+        "into the public\ndomain": "public-domain", "All rights\nreserved": "all-rights-reserved", "submit a disc": "", "Apache License - 2 files": "apache",
+    }
+    docs = spark.createDataFrame([(i, f"x {name} y") for i, name in enumerate(names)], "doc_id long, text string")
+    found = {list(names)[r.doc_id]: set(r.labels.split(",")) for r in licenses.scan_licences(docs).collect()}
+    assert {name: label for name, label in names.items() if label not in found[name]} == {}
+    assert {label for label, *_ in licenses.LICENCES} <= set(names.values())

@@ -24,7 +24,7 @@ QUERY_ROWS = 2048
 LEAF = 128
 _LOWEST = np.iinfo(np.int64).min
 _NO_ID = np.iinfo(np.int64).max
-_FOUND = "query_id long, vec_id long, score long"
+_FOUND = "query_id long, copy int, vec_id long, score long"
 
 
 @dataclass
@@ -120,22 +120,24 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
     Both tables have `vec_id` and `embedding`. Components turn into floor(scale * x), so scores are
     whole numbers and exact. Rows with the query's own id are no candidates; ties go to the
     smaller id. Null vectors and those with a null or non-finite component take no part, and
-    shorter vectors count as filled up with zeros. Repeated candidates each take a rank.
+    shorter vectors count as filled up with zeros. Repeated candidates each take a rank. Query rows
+    that share an id are searched apart: each of them gives k rows, ranked from 1.
     """
-    data, asked = (stage(_whole(x, scale), name) for x, name in ((vectors, "candidates"), (queries, "queries")))
+    copy = F.row_number().over(Window.partitionBy("vec_id").orderBy("vector"))
+    data, asked = stage(_whole(vectors, scale), "candidates"), stage(_whole(queries, scale).withColumn("copy", copy), "queries")
     parts, blocks = (max(1, -(-x.count() // rows)) for x, rows in ((data, CANDIDATE_ROWS), (asked, QUERY_ROWS)))
     data = data.withColumn("part", _deal("vec_id", parts)).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     asked = asked.withColumn("block", _deal("vec_id", blocks))
 
     def matched(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+            return pd.DataFrame({"query_id": [], "copy": [], "vec_id": [], "score": []}, dtype="int64")
         width = max(left["vector"].map(len).max(), right["vector"].map(len).max())
         a, b = (np.stack([np.pad(np.asarray(v), (0, width - len(v))) for v in x["vector"]]) for x in (left, right))
         query_ids = left["vec_id"].to_numpy()
         found, scores = search(a, query_ids, left["bar"].to_numpy(), b, right["vec_id"].to_numpy(), k)
         real = found != _NO_ID
-        return pd.DataFrame({"query_id": np.repeat(query_ids, k)[real.ravel()], "vec_id": found[real], "score": scores[real]})
+        return pd.DataFrame({"query_id": np.repeat(query_ids, k)[real.ravel()], "copy": np.repeat(left["copy"].to_numpy(), k)[real.ravel()], "vec_id": found[real], "score": scores[real]})
 
     def against(some: DataFrame, numbers: range) -> DataFrame:
         dealt = some.withColumn("part", F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1]))))
@@ -145,11 +147,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
     # The first part sets a bar for each query: what the other parts find must reach it.
     found = stage(against(asked.withColumn("bar", F.lit(_LOWEST + 1)), range(1)), "first-found")
     if parts > 1:
-        bars = found.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("bar"))
-        barred = (asked.join(bars.withColumnRenamed("query_id", "vec_id"), "vec_id", "left")
+        bars = found.groupBy("query_id", "copy").agg(F.when(F.count("*") >= k, F.min("score")).alias("bar"))
+        barred = (asked.join(bars.withColumnRenamed("query_id", "vec_id"), ["vec_id", "copy"], "left")
                   .withColumn("bar", F.coalesce("bar", F.lit(_LOWEST + 1))))
         found = found.union(against(barred, range(1, parts)))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id", "copy").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -37,6 +37,18 @@ def test_few_and_no_vectors(spark):
     assert topk.top_k(data.limit(0), data, k=3).count() == topk.top_k(data, data.limit(0), k=3).count() == 0
 
 
+def test_query_rows_with_one_id_are_searched_apart(spark, monkeypatch):
+    monkeypatch.setattr(topk, "CANDIDATE_ROWS", 10)
+    rows = [(i, [float(i % 7), float(i)]) for i in range(40)]
+    data = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    asked = spark.createDataFrame([rows[3], rows[3], (3, [1.0, -1.0]), rows[5]], data.schema)
+    want = plain_top_k(rows, [3, 5], 4) + plain_top_k(rows, [3], 4)
+    # The third query has the id of the first, but another vector.
+    scores = sorted(((1024**2 * int(v[0] - v[1]), -i) for i, v in rows if i != 3), reverse=True)[:4]
+    want += [(3, rank, -i, score) for rank, (score, i) in enumerate(scores, 1)]
+    assert sorted(map(tuple, topk.top_k(data, asked, k=4).collect())) == sorted(want)
+
+
 def test_covering_radii_hold():
     points = np.random.default_rng(1).normal(size=(2000, 5))
     open_nodes, rows = [topk.cover_tree(points, leaf=20)], []

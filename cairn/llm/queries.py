@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import bpe, licenses, mixing, quality, repeats, sharding, simhash, topk, toxicity
+from cairn.llm import align, bpe, licenses, mixing, quality, repeats, sharding, simhash, topk, toxicity
 
 SHARDS = 16
 RANKS = "byte_bpe_50k.tiktoken"
@@ -80,3 +80,11 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     scored = toxicity.score_toxicity(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels").filter(~held_out))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "gain")
+
+
+def aligned_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary match on every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = align.align_tokenizers(_table(spark, sf_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                   os.path.join(folder, "piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")

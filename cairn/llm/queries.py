@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import align, bpe, licenses, mixing, quality, repeats, sharding, simhash, topk, toxicity
+from cairn.llm import align, bpe, licenses, mixing, overlap, quality, repeats, sharding, simhash, topk, toxicity
 
 SHARDS = 16
 RANKS = "byte_bpe_50k.tiktoken"
@@ -88,3 +88,10 @@ def aligned_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = align.align_tokenizers(_table(spark, sf_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
                                    os.path.join(folder, "piece_bpe_32k.model"))
     return found.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words and benchmark items that every document shares with the benchmark."""
+    found = overlap.benchmark_overlap(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(F.array_remove("items", ""), ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

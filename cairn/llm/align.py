@@ -21,7 +21,7 @@ import pyarrow as pa
 import sentencepiece
 import tiktoken
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.llm.bpe import PATTERN
@@ -31,7 +31,7 @@ _WORDS = re.compile(r" (?<=\S )(?=\S)")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 _SPACE = "▁"
 #: Characters of groups that are remembered, twice over.
-_MEMORY = 12_000_000
+_MEMORY = 8_000_000
 #: New words that are aligned together.
 _TOGETHER = 5_000
 #: Texts that are aligned and handed on together.
@@ -221,9 +221,9 @@ def load_vocabularies(spark: SparkSession, a_json: str, b_model: str) -> Broadca
 
 
 def align_texts(docs: DataFrame, files: Broadcast) -> DataFrame:
-    """Token groups of every text of `docs`, one row each, with `doc_id`.
+    """Token groups of every text of `docs`, one row each, with `row_id` and `doc_id`.
 
-    Adds `n_a` and `n_b`, the numbers of tokens; `groups_sha256`, the digest of the groups written as
+    Has `n_a` and `n_b`, the numbers of tokens; `groups_sha256`, the digest of the groups written as
     `a1,a2|b1;a3|b2` (empty without tokens); and `pairs`, for each group its last A and last B
     token, which end at the same byte, as `a * (size of B) + b`. Null and empty texts, and texts
     that the B tokens don't spell, have no tokens.
@@ -235,17 +235,16 @@ def align_texts(docs: DataFrame, files: Broadcast) -> DataFrame:
     def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = _aligner(files)
         for texts in batches:
-            parts = [pa.array([], kind)]
             for start in range(0, len(texts), _TEXTS):
                 n_a, n_b, groups, pairs = zip(*aligner.align(texts.slice(start, _TEXTS).to_pylist()))
                 ends = np.cumsum([0, *(len(p) // 8 for p in pairs)], dtype="int32")
-                parts.append(pa.StructArray.from_arrays([
+                yield pa.StructArray.from_arrays([
                     pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()),
                     pa.array([hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups], pa.string()),
-                    pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(pairs), dtype="int64"))], fields=list(kind)))
-            yield pa.concat_arrays(parts)
+                    pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(pairs), dtype="int64"))], fields=list(kind))
 
-    return docs.select("doc_id", of_texts(F.col("text")).alias("found")).select("doc_id", "found.*")
+    return (docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", of_texts(F.col("text")).alias("found"))
+            .select("row_id", "doc_id", "found.*"))
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
@@ -258,23 +257,14 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
 
 
 def weigh_pairs(aligned: DataFrame, counts: DataFrame, b_size: int) -> DataFrame:
-    """Add to aligned texts `n_best`, the groups whose pair is the most frequent of its B token, and
-    `count_sum`, the counts of all their pairs. Equally frequent pairs are all best.
+    """For each `row_id` of aligned texts `n_best`, the groups whose pair is the most frequent of its B token,
+    and `count_sum`, the counts of all their pairs. Equally frequent pairs are all best.
     """
-    table = counts.orderBy("pair").toPandas()
-    pairs, n = table["pair"].to_numpy("int64"), table["n"].to_numpy("int64")
-    best = (n == table.groupby(pairs % b_size)["n"].transform("max").to_numpy()).astype("int64")
-    sent = aligned.sparkSession.sparkContext.broadcast((pairs, n, best))
-
-    @F.arrow_udf("struct<n_best: bigint, count_sum: bigint>")
-    def weights(rows: pa.Array) -> pa.Array:
-        pairs, n, best = sent.value
-        at = np.searchsorted(pairs, rows.flatten().to_numpy())
-        ends = np.append(0, np.cumsum(rows.value_lengths().to_numpy(zero_copy_only=False)))
-        sums = [np.append(0, np.cumsum(column[at]))[ends] for column in (best, n)]
-        return pa.StructArray.from_arrays([np.diff(s) for s in sums], names=["n_best", "count_sum"])
-
-    return aligned.withColumn("weights", weights("pairs")).select("*", "weights.*").drop("weights")
+    most = F.max("n").over(Window.partitionBy(F.col("pair") % b_size))
+    weights = counts.select("pair", "n", (F.col("n") == most).cast("long").alias("best"))
+    # The vocabularies bound the number of pairs, so their counts fit every task.
+    return (aligned.select("row_id", F.explode("pairs").alias("pair")).join(F.broadcast(weights), "pair")
+            .groupBy("row_id").agg(F.sum("best").alias("n_best"), F.sum("n").alias("count_sum")))
 
 
 def align_tokenizers(docs: DataFrame, a_json: str, b_model: str) -> DataFrame:
@@ -286,4 +276,6 @@ def align_tokenizers(docs: DataFrame, a_json: str, b_model: str) -> DataFrame:
     files = load_vocabularies(docs.sparkSession, a_json, b_model)
     aligned = stage(align_texts(docs, files), "aligned-texts")
     b_size = sentencepiece.SentencePieceProcessor(model_file=b_model).get_piece_size()
-    return weigh_pairs(aligned, pair_counts(aligned), b_size).withColumn("n_groups", F.size("pairs").cast("long"))
+    weights = weigh_pairs(aligned, pair_counts(aligned), b_size)
+    found = aligned.withColumn("n_groups", F.greatest(F.size("pairs"), F.lit(0)).cast("long")).drop("pairs").join(weights, "row_id", "left").drop("row_id")
+    return found.fillna(0, ["n_best", "count_sum"])

@@ -75,10 +75,10 @@ FAMILIES = [
 ]
 #: How sure a detection is, by priority; the first is the best.
 CONFIDENCE = [1.0, 0.95, 0.9, 0.8, 0.6]
-# White space, and what a name may have between two words: where it goes on in a new line, comment
-# marks may begin that line.
-_SPACE = r"\s\u0085\u00a0\u2000-\u200a\u2028\u2029\u202f\u3000"
-_BREAK = rf"(?:[{_SPACE}]*[\r\n][{_SPACE}*#/;%!|>-]*|[{_SPACE}]+)"
+# White space within a line, and what a name may have between two words: where it goes on in a new
+# line, comment marks may begin that line. What is taken is never given back, so long runs cost one pass.
+_BLANK = r" \t\x0B\f\u0085\u00a0\u2000-\u200a\u2028\u2029\u202f\u3000"
+_BREAK = rf"(?:[{_BLANK}]*+[\r\n][{_BLANK}\r\n*#/;%!|>-]*+|[{_BLANK}]++)"
 
 
 def signature_rules() -> list[tuple[int, str, str, str]]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cairn.llm.staging import stage
+from cairn.llm.staging import beside, stage
 
 #: Words that a repeated passage must have to be cut.
 MIN_WORDS = 30
@@ -80,7 +80,7 @@ def _hashed(size: int):
         hasher = WindowHasher(size)
         for docs in batches:
             parts, rows = [], 0
-            for doc_id, key, text in zip(docs["doc_id"].astype("Int64"), docs["text_key"], docs["text"]):
+            for doc_id, key, text in zip(docs["id"], docs["text_key"], docs["text"]):
                 found = hasher.windows(text)
                 parts.append((doc_id, key, found))
                 rows += len(found[0])
@@ -97,7 +97,7 @@ def _frame(parts: list) -> pd.DataFrame:
     if not parts:
         return pd.DataFrame(columns=names).astype("int64")
     sizes = [len(found[0]) for _, _, found in parts]
-    ids = pd.Series([doc_id for doc_id, _, _ in parts], dtype="Int64").repeat(sizes).reset_index(drop=True)
+    ids = pd.Series([None if doc_id is None else int(doc_id) for doc_id, _, _ in parts], dtype="Int64").repeat(sizes).reset_index(drop=True)
     keys = np.repeat(np.array([key for _, key, _ in parts], dtype="int64"), sizes)
     return pd.DataFrame(dict(zip(names, [ids, keys, *(np.concatenate(column) for column in zip(*(found for _, _, found in parts)))])))
 
@@ -112,7 +112,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     apart), `start` and `end` in characters of the original text, `n_words`, and `kept_doc_id`, a
     document that keeps the passage. Rows that repeat both id and text are one document.
     """
-    texts = docs.filter("text != ''").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    # Ids go to Python as text, since a null beside them would turn large ones into floating point.
+    texts = docs.filter("text != ''").select(F.col("doc_id").cast("string").alias("id"), F.xxhash64("text").alias("text_key"), "text")
     windows = stage(texts.mapInPandas(_hashed(min_words), _WINDOWS), "text-windows")
     place = F.struct("doc_id", "text_key", "word")
     # Written down, this side of the join is a plain table, so a digest with very many places is
@@ -138,10 +139,10 @@ def cut_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Returns the columns of `docs`; where `n_chars` is among them, it is counted anew for cut
     texts. Texts that were null or blank before stay as they are.
     """
-    cuts = (repeated_passages(docs, min_words).groupBy("doc_id", "text_key")
-            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts")))
+    cuts = stage(repeated_passages(docs, min_words).groupBy("doc_id", "text_key")
+                 .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts")), "cuts")
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
-    joined = rows.join(cuts.withColumnRenamed("text_key", "cut_key"),
+    joined = rows.join(beside(cuts.withColumnRenamed("text_key", "cut_key")),
                        F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("text_key") == F.col("cut_key")), "left")
     # What stays lies between one cut's end and the next one's start.
     begins = F.concat(F.array(F.lit(0)), F.col("cuts.end"))

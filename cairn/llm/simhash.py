@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.components import connected_components
-from cairn.llm.staging import stage
+from cairn.llm.staging import beside, stage
 
 SEGMENTS = 4
 SEED = 42
@@ -114,13 +114,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest doc_id.
 
-    Returns the columns of `docs`. Of repeated rows one stays.
+    Returns the columns of `docs`. Of rows that repeat both id and text one stays. Texts are read
+    twice and not copied: groups are made of ids and fingerprints, and what is sent to the texts
+    names the rows to drop.
     """
-    rows = stage(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row"),
-                             fingerprint("text", shingle_words).alias("fingerprint")), "documents")
-    prints = rows.select("row_id", F.col("row.doc_id").alias("doc_id"), "fingerprint")
-    kept = near_duplicate_groups(prints, max_bits).filter("row_id = first_row").select("row_id")
-    return rows.join(kept, "row_id", "left_semi").select("row.*")
+    own = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+    prints = stage(docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", own.alias("own"),
+                               fingerprint("text", shingle_words).alias("fingerprint")), "document-prints")
+    marked = near_duplicate_groups(prints, max_bits).groupBy("own").agg(
+        F.max(F.col("row_id") == F.col("first_row")).alias("kept"), F.count("*").alias("n"))
+    marked = stage(marked.filter("not kept or n > 1").select(F.col("own").alias("other"), "kept"), "near-duplicates")
+    rows, same = docs.select(F.struct("*").alias("row"), own.alias("own")), F.expr("own <=> other")
+    once = rows.join(beside(marked.select("other")), same, "left_anti").select("row.*")
+    repeated = marked.filter("kept").select("other")
+    if repeated.isEmpty():
+        return once
+    return once.union(rows.join(beside(repeated), same, "left_semi").dropDuplicates(["own"]).select("row.*"))
 
 
 def hex_digits(fingerprint_column: str) -> Column:

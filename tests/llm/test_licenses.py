@@ -1,4 +1,5 @@
 import re
+import time
 
 from cairn.llm import licenses
 
@@ -65,3 +66,11 @@ def test_every_name_is_found_without_other_hints(spark):
     found = {list(names)[r.doc_id]: set(r.labels.split(",")) for r in licenses.scan_licences(docs).collect()}
     assert {name: label for name, label in names.items() if label not in found[name]} == {}
     assert {label for label, *_ in licenses.LICENCES} <= set(names.values())
+
+
+def test_long_runs_of_line_ends_cost_one_pass(spark):
+    text = "the gnu general public" + "\n" * 200_000
+    docs = spark.createDataFrame([(1, text + "no"), (2, text + " * license")], "doc_id long, text string").coalesce(1)
+    begun = time.monotonic()
+    found = {r.doc_id: r.labels for r in licenses.scan_licences(docs).collect()}
+    assert time.monotonic() - begun < 20 and found[1] == "" and "gpl" in found[2]

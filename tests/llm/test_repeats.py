@@ -63,3 +63,10 @@ def test_only_what_stands_together_earlier_is_cut(spark):
     assert {i: left[i] for i in (1, 2, 3)} == dict(rows[:3])
     # The place that keeps a passage stays whole, also where a text repeats one word.
     assert len(left[4].split()) >= repeats.MIN_WORDS
+
+
+def test_large_ids_beside_a_missing_one(spark):
+    passage = prose("large", 80)
+    rows = [(2**60 + 1, passage), (2**60 + 3, f"Again: {passage}"), (None, prose("other", 40))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert [(r.doc_id, r.kept_doc_id) for r in repeats.repeated_passages(docs).collect()] == [(2**60 + 3, 2**60 + 1)]

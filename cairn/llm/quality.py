@@ -64,12 +64,15 @@ def measure(text: str | None) -> tuple:
     return (len(words), chars, symbols, dup_lines, repeats, *shares)
 
 
-def measures(text: str) -> Column:
-    """Column of the measures of the texts in a column, a struct of MEASURES."""
+def measures(text: str, forest: list | None = None) -> Column:
+    """Column of the measures of the texts in a column, a struct of MEASURES and, given a forest, of `anomaly`."""
 
-    @F.pandas_udf(MEASURES)
+    @F.pandas_udf(MEASURES if forest is None else f"{MEASURES}, anomaly double")
     def of_texts(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([measure(t) for t in texts], columns=_COUNTS + _SHARES)
+        found = pd.DataFrame([measure(t) for t in texts], columns=_COUNTS + _SHARES)
+        if forest is not None:
+            found["anomaly"] = anomaly_scores(forest, found[_SHARES].to_numpy(float)) if forest else 0.0
+        return found
 
     return of_texts(F.col(text))
 
@@ -195,5 +198,6 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Texts are measured twice, once to fit and once to judge, which costs less than a copy of all.
     """
     measured = stage(docs.select("doc_id", measures("text").alias("measures")), "measures")
-    rows = docs.select(F.struct("*").alias("row"), measures("text").alias("measures"))
-    return judge(rows, *fit_judge(measured, labels)).filter("kept").select("row.*")
+    forest, limit = fit_judge(measured, labels)
+    rows = docs.select(F.struct("*").alias("row"), measures("text", forest).alias("measures"))
+    return rows.filter(~base_failed("measures") & (F.floor(F.col("measures.anomaly") * SCORE_STEPS) < limit)).select("row.*")

@@ -24,7 +24,7 @@ def parse_person(key: Column | str) -> Column:
     return F.from_json(col_of(key), _DECODE_SCHEMA, _DECODE_OPTIONS)
 
 
-def decode_person(key: Column | str, parsed: Column | None = None) -> Column:
+def decode_person(key: Column | str, parsed: Column | None = None, whole: Column | None = None) -> Column:
     """Decode a person key into struct<decoded, name, age, width, sex, reason>.
 
     The key must be one JSON object; strings may use single or double quotes.
@@ -32,11 +32,13 @@ def decode_person(key: Column | str, parsed: Column | None = None) -> Column:
     key is NULL, empty or malformed, `decoded` is false, the fields are NULL and
     `reason` says why ('null_key', 'empty_key', 'malformed'); a decoded key that
     lacks a field has reason 'missing_field'; a complete one has reason NULL.
-    `parsed` may pass in a parse already computed with `parse_person`.
+    `parsed` may pass in a parse already computed with `parse_person`, and `whole` whether the key
+    is one complete object (`is_one_object`), so that each is worked out once per row.
     """
     k = col_of(key)
     parsed = parse_person(k) if parsed is None else parsed
-    ok = parsed.isNotNull() & parsed["_corrupt"].isNull() & is_one_object(k, single_quotes=True)
+    whole = is_one_object(k, single_quotes=True) if whole is None else whole
+    ok = parsed.isNotNull() & parsed["_corrupt"].isNull() & whole
     fields = [F.when(ok, parsed[f]).alias(f) for f in PERSON_FIELDS]
     missing = F.lit(False)
     for f in PERSON_FIELDS:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.payload import decode_person, digits_age, parse_person, person_line
-from cairn.functions.text import code_points, evaluate_once, format_utc, parse_utc_timestamp
+from cairn.functions.text import code_points, evaluate_once, is_one_object
 from cairn.operators.relational import prior_running_max, sessions, top_k
 from cairn.sources.messages import landed_message_stream, table_files
 from cairn.sources.tables import parquet_scan, read_table, table_path
@@ -44,11 +44,11 @@ def decoded(df: DataFrame, key: str = "key") -> DataFrame:
 
     The JSON is parsed once per message; every field and the filters read that result.
     """
-    parsed = evaluate_once(df, _p=parse_person(key))
-    out = evaluate_once(parsed, _d=decode_person(key, F.col("_p")))
+    parsed = evaluate_once(df, _p=parse_person(key), _w=is_one_object(F.col(key), single_quotes=True))
+    out = evaluate_once(parsed, _d=decode_person(key, F.col("_p"), F.col("_w")))
     return (out.select("*", *[F.col(f"_d.{f}").alias(f) for f in
                               ("decoded", "name", "age", "width", "sex", "reason")])
-               .drop("_p", "_d"))
+               .drop("_p", "_w", "_d"))
 
 
 def decode_records(df: DataFrame) -> DataFrame:

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.geo import rounded_haversine_km
-from cairn.operators.clustering import ClusterModel, fit_kmeans
+from cairn.operators.clustering import ClusterModel, fit_kmeans, moved_centres
+from cairn.operators.nearest import nearest
 from cairn.operators.relational import number_in_order, rank_by_frequency, value_frequency
 from cairn.operators.sinks import quarantine_sink, text_sink
-from cairn.session import run_dir
+from cairn.session import run_dir, staged
 from cairn.sources.lines import task_points, task_records, vectors
 from cairn.sources.tables import read_table
 from cairn.sources.messages import landed_stream, table_files
@@ -342,3 +343,78 @@ def task_cluster_status_mix(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.when(F.col("status") == 0, 1)).alias("n_status_0"),
         F.count(F.when(F.col("status") == 1, 1)).alias("n_status_1"),
         F.avg("price").alias("avg_price"))
+
+
+def point_nearest_task_job(spark: SparkSession, base: str) -> DataFrame:
+    """The nearest task of every new point, with its distance in kilometres.
+
+    Points and tasks with a latitude beyond the poles are left out. Without any task, the columns
+    of the task are NULL.
+    """
+    on_earth = F.col("lat").between(-90, 90)
+    tasks = staged(task_points_of(spark, base).filter(on_earth).select("line_id", "task_id", "lat", "lng"), "task-places")
+    points = valid_vector_points(read_table(spark, base, "vector_lines")).filter(on_earth)
+    found = nearest(points.withColumnRenamed("line_id", "point_id"), tasks.select(F.col("line_id").alias("target_id"), "lat", "lng"))
+    named = found.join(tasks.select(F.col("line_id").alias("target_id"), "task_id"), "target_id")
+    return (points.join(named, points["line_id"] == named["point_id"], "left")
+            .select("line_id", "lat", "lng", "km", F.col("target_id").alias("task_line_id"), "task_id"))
+
+
+# ---------------------------------------------------------------- centres of a stream
+
+CENTRE_SCHEMA = "cluster int, center array<double>, weight double, version bigint"
+
+
+def move_centres_by_stream(stream: DataFrame, path: str, checkpoint: str, decay: float = 1.0, k: int = TASK_K,
+                           trigger: str | None = "1 second"):
+    """Keep the centres of task clusters at `path` current while task lines arrive.
+
+    The first batch with points is clustered; each later one pulls the centres towards its own points, by
+    their number against the weight of all earlier ones, which `decay` lessens at every batch. Each batch saves
+    its centres as a version of its own and starts from the version before, so a retried batch counts once.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        points = task_points(batch).filter("valid").select("lat", "lng").persist()
+        before = saved_centres(spark, path, batch_id) if batch_id else []
+        if before:
+            after = moved_centres(points, [(r.center, r.weight) for r in before], ("lat", "lng"), decay)
+        elif points.isEmpty():
+            after = []
+        else:
+            model = fit_task_model(points, k)
+            after = moved_centres(points, [(c, 0.0) for c in model.centres], ("lat", "lng"), decay)
+        rows = [(i, list(map(float, centre)), float(weight), batch_id) for i, (centre, weight) in enumerate(after)]
+        spark.createDataFrame(rows, CENTRE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(batch_folder(path, batch_id))
+        points.unpersist()
+    return foreach_batch(stream, handle, checkpoint, trigger=trigger)
+
+
+def saved_centres(spark: SparkSession, path: str, before: int | None = None) -> list:
+    """Rows of the last saved version of the centres, or of the last one before a batch."""
+    versions = spark.read.schema(CENTRE_SCHEMA).parquet(path)
+    if before is not None:
+        versions = versions.filter(F.col("version") < before)
+    last = versions.agg(F.max("version")).first()[0]
+    return versions.filter(F.col("version") == last).orderBy("cluster").collect() if last is not None else []
+
+
+def task_stream_centers_job(spark: SparkSession, base: str, decay: float = 1.0, out: str | None = None,
+                            checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Centres of the task clusters kept over a stream of task lines, with size and cost over the whole table.
+
+    One row per centre, by latitude, then longitude: n_points, the valid lines nearest to it, and
+    cost, their summed squared distance in degrees.
+    """
+    out, checkpoint = places(spark, "task-centres", out, checkpoint)
+    stream = landed_stream(spark, table_files(base, "task_lines"), VECTOR_SCHEMA, max_files)
+    move_centres_by_stream(stream, out, checkpoint, decay, trigger=None)
+    centres = sorted(tuple(r.center) for r in saved_centres(spark, out))
+    if not centres:
+        return spark.createDataFrame([], "cluster int, center_lat double, center_lng double, n_points bigint, cost double")
+    model = ClusterModel(tuple(centres), ("lat", "lng"))
+    sizes = model.assign(task_points_of(spark, base)).groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n_points"), F.sum(model.nearest_squared_distance()).alias("cost"))
+    return model.centres_frame(spark).join(sizes, "cluster", "left").select(
+        "cluster", F.col("center")[0].alias("center_lat"), F.col("center")[1].alias("center_lng"),
+        F.coalesce("n_points", F.lit(0)).alias("n_points"), F.coalesce("cost", F.lit(0.0)).alias("cost"))

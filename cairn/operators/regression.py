@@ -126,3 +126,30 @@ def squared_error(label: Column | str, prediction: Column | str) -> Column:
 def evaluate(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: n, the number of scored rows, and mse, their mean squared error."""
     return scored.agg(F.count(F.lit(1)).alias("n"), F.avg(squared_error(label, prediction)).alias("mse"))
+
+
+def fold_fits(rows: DataFrame, fold: Column, label: str = "label", features: str = "features", dim: int = 2) -> list[tuple]:
+    """Least squares for each fold on the rows of all others, tested on its own: `(fold, n_train, n_test, weights, mse)`.
+
+    One aggregation gives the sums of each fold. Those to train on are the totals less the fold's own, and the squared
+    error follows from sums too, so rows are read once however many folds there are.
+    """
+    x, y = [F.col(features)[i] for i in range(dim)], F.col(label)
+    pairs = {f"xx_{i}_{j}": x[i] * x[j] for i in range(dim) for j in range(i, dim)} | {f"xy_{i}": x[i] * y for i in range(dim)} | {"yy": y * y}
+    sums = rows.groupBy(fold.alias("fold")).agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(name) for name, c in pairs.items()]).collect()
+    total = {name: math.fsum(r[name] for r in sums) for name in ["n", *pairs]}
+
+    def moments(of: dict) -> Moments:
+        n = max(of["n"], 1)
+        return Moments(int(of["n"]), tuple(tuple(of[f"xx_{min(i, j)}_{max(i, j)}"] / n for j in range(dim)) for i in range(dim)),
+                       tuple(of[f"xy_{i}"] / n for i in range(dim)))
+
+    found = []
+    for own in sorted(sums, key=lambda r: r["fold"]):
+        others = moments({name: total[name] - own[name] for name in total})
+        weights, tested, mse = least_squares(others).weights, moments(own.asDict()), None
+        if weights:
+            fitted = sum(weights[i] * weights[j] * tested.xx[i][j] for i in range(dim) for j in range(dim))
+            mse = max(0.0, own["yy"] / own["n"] - 2 * sum(w * b for w, b in zip(weights, tested.xy)) + fitted)
+        found.append((own["fold"], others.n, tested.n, weights, mse))
+    return found

@@ -7,14 +7,18 @@ envelope; the tables passed here are read as a landed-file stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.payload import decode_person, digits_age, parse_person, person_line
 from cairn.functions.text import code_points, evaluate_once, is_one_object
 from cairn.operators.relational import prior_running_max, sessions, top_k
+from cairn.session import setting, staged
 from cairn.sources.messages import landed_message_stream, table_files
 from cairn.sources.tables import parquet_scan, read_table, table_path
+from cairn.streaming.keyed_table import current_rows, merge_batch
 from cairn.streaming.runner import batch_folder, foreach_batch, parquet_sink, places, start, windowed_aggregate
 
 # Lateness allowed on message time by the streaming aggregates: no message of the
@@ -421,3 +425,80 @@ SELECT name, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_mes
           FROM (""" + _DUCK_FIELDS + """) WHERE ok AND name IS NOT NULL)))
 GROUP BY name, sid
 """
+
+
+# ---------------------------------------------------------------- latest profiles
+
+def _profiles(rows: DataFrame) -> DataFrame:
+    return decoded(rows).filter(F.col("decoded") & F.col("name").isNotNull()).select(
+        "name", "age", "width", "sex", "timestamp", "partition", "offset")
+
+
+def profile_stream(stream: DataFrame, path: str, checkpoint: str, n_buckets: int = 16, trigger: str | None = "1 second"):
+    """Keep the latest profile of every person named in a stream of messages in the table at `path`."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(_profiles(batch), path, batch_id, "name", ["timestamp", "partition", "offset"], n_buckets)
+    return foreach_batch(stream, handle, checkpoint, trigger=trigger)
+
+
+def person_profile_table_job(spark: SparkSession, base: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """The latest profile of every person named in the message stream, from a table that each batch updates.
+
+    The latest message is the one with the greatest time, then partition, then offset; all fields come from
+    it. The table is the same for any order of arrival, and after stops and repeated batches.
+    """
+    out, checkpoint = places(spark, "person-profiles", out, checkpoint)
+    profile_stream(_stream(spark, base), out, checkpoint, trigger=None)
+    return current_rows(spark, out, _profiles(messages(spark, base)).schema)
+
+
+PERSON_PROFILE_TABLE_SQL = """
+SELECT name, age, width, sex, "timestamp", "partition", "offset" FROM (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS place
+  FROM (""" + _DUCK_FIELDS + """) WHERE ok AND name IS NOT NULL) WHERE place = 1
+"""
+
+
+# ---------------------------------------------------------------- fields of the payloads
+
+def payload_values(rows: DataFrame) -> DataFrame:
+    """The payload of each message key that is one JSON object, parsed once and kept whole as a VARIANT.
+
+    As the first of two elements of an array, text with anything after the object gives no or
+    other elements. An object may repeat a name.
+    """
+    pair = F.from_json(F.concat(F.lit("["), F.col("key"), F.lit(",'_end']")), "variant", {"allowSingleQuotes": "true"})
+    with setting(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        parsed = staged(rows.select(F.monotonically_increasing_id().alias("message"), pair.alias("pair")), "payload-values")
+    value = F.variant_get("pair", "$[0]", "variant")
+    whole = (F.try_variant_get("pair", "$[1]", "string") == "_end") & F.try_variant_get("pair", "$[2]", "variant").isNull()
+    return parsed.filter(whole & F.schema_of_variant(value).startswith("OBJECT")).select("message", value.alias("value"))
+
+
+def value_type(value: Column) -> Column:
+    """What a JSON value is written as: object, array, string, boolean, null or number."""
+    name = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    return (F.when(name.isin("OBJECT", "ARRAY", "STRING", "BOOLEAN"), F.lower(name)).when(name == "VOID", "null").otherwise("number"))
+
+
+def message_field_profile_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every field that message payloads carry, by path and type, with the messages that have it and their share.
+
+    Nested fields are named from the outside in, `a.b`; elements of an array are `a[]`. One level of nesting is
+    opened at a time, until no object or array is left; new fields need no change here.
+    """
+    level = payload_values(messages(spark, base))
+    total = level.count()
+    level, counts = level.withColumn("path", F.lit("")), []
+    while True:
+        inside = level.lateralJoin(spark.tvf.variant_explode(F.col("value").outer()).toDF("pos", "name", "inner"))
+        name = F.when(F.col("name").isNull(), "[]").when(F.col("path") == "", F.col("name")).otherwise(F.concat(F.lit("."), F.col("name")))
+        found = inside.select("message", F.concat("path", name).alias("path"), value_type(F.col("inner")).alias("type"), F.col("inner").alias("value"))
+        # Only elements of arrays can have one path twice in a message.
+        listed = F.contains("path", F.lit("[]"))
+        counts += [found.filter(~listed).groupBy("path", "type").agg(F.count(F.lit(1)).alias("n_messages")),
+                   found.filter(listed).groupBy("path", "type").agg(F.count_distinct("message").alias("n_messages"))]
+        level = staged(found.filter(F.col("type").isin("object", "array")).select("message", "value", "path"), "nested-values")
+        if level.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, counts).withColumn("share", F.col("n_messages") / F.lit(total))

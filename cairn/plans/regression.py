@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators.regression import (LinearModel, evaluate, feature_moments, gradient_descent,
+from cairn.operators.regression import (LinearModel, evaluate, feature_moments, fold_fits, gradient_descent,
                                         least_squares)
 from cairn.operators.sinks import dated_sink, quarantine_sink
 from cairn.plans.tasks import valid_vector_points
@@ -155,3 +155,23 @@ def regression_score_job(spark: SparkSession, base: str, model_path: str | None
     w1, w2 = LinearModel.load(spark, model_path).weights
     points = valid_vector_points(read_table(spark, base, "vector_lines")).select("line_id", F.col("lat").alias("x1"), F.col("lng").alias("x2"))
     return points.withColumn("prediction", F.col("x1") * w1 + F.col("x2") * w2)
+
+
+def regression_cross_validation_job(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """How well least squares predicts lines it was not fitted on: one row per fold, line_id modulo `k`.
+
+    Weights and error are NULL where the other folds leave the system singular.
+    """
+    folds = fold_fits(training_rows(spark, base), F.pmod("line_id", F.lit(k)).cast("int"))
+    rows = [(fold, n_train, n_test, *(weights or (None, None)), mse) for fold, n_train, n_test, weights, mse in folds]
+    return spark.createDataFrame(rows, "fold int, n_train bigint, n_test bigint, w1 double, w2 double, mse double")
+
+
+REGRESSION_CROSS_VALIDATION_SQL = """
+WITH v AS (SELECT *, CAST(line_id % 5 AS INTEGER) AS fold FROM (""" + _DUCK_VALID + """)),
+m AS (SELECT f.fold, count(*) AS n_train, avg(x1 * x1) AS a, avg(x1 * x2) AS b, avg(x2 * x2) AS c,
+             avg(x1 * label) AS p, avg(x2 * label) AS q FROM (SELECT DISTINCT fold FROM v) f JOIN v ON v.fold <> f.fold GROUP BY f.fold),
+w AS (SELECT fold, n_train, (c * p - b * q) / (a * c - b * b) AS w1, (a * q - b * p) / (a * c - b * b) AS w2 FROM m)
+SELECT fold, n_train, count(*) AS n_test, w1, w2, avg(power(label - (w1 * x1 + w2 * x2), 2)) AS mse
+FROM w JOIN v USING (fold) GROUP BY ALL
+"""

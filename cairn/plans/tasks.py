@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.geo import rounded_haversine_km
-from cairn.operators.clustering import ClusterModel, fit_kmeans, moved_centres
+from cairn.operators.clustering import ClusterModel, cluster_groups, fit_kmeans, group_means
 from cairn.operators.nearest import nearest
 from cairn.operators.relational import number_in_order, rank_by_frequency, value_frequency
 from cairn.operators.sinks import quarantine_sink, text_sink
@@ -362,41 +362,43 @@ def point_nearest_task_job(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- centres of a stream
 
-CENTRE_SCHEMA = "cluster int, center array<double>, weight double, version bigint"
+GROUP_SCHEMA = "lat double, lng double, weight double"
+#: Small groups that each batch is summed up in, and how many are kept before they are summed up again.
+BATCH_GROUPS, KEPT_GROUPS = 50, 1000
 
 
-def move_centres_by_stream(stream: DataFrame, path: str, checkpoint: str, decay: float = 1.0, k: int = TASK_K,
-                           trigger: str | None = "1 second"):
-    """Keep the centres of task clusters at `path` current while task lines arrive.
+def summarise_stream(stream: DataFrame, path: str, checkpoint: str, decay: float = 1.0, trigger: str | None = "1 second"):
+    """Keep at `path` what is needed to place the centres of task clusters while task lines arrive.
 
-    The first batch with points is clustered; each later one pulls the centres towards its own points, by
-    their number against the weight of all earlier ones, which `decay` lessens at every batch. Each batch saves
-    its centres as a version of its own and starts from the version before, so a retried batch counts once.
+    Each batch is summed up as weighted centres of small groups, which join those of earlier batches; `decay` lessens the
+    weights of the earlier ones at every batch. So clusters can change as a whole, which centres moved a little at
+    a time can't. A batch saves a version of its own and starts from the version before, so a retried batch counts once.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        points = task_points(batch).filter("valid").select("lat", "lng").persist()
-        before = saved_centres(spark, path, batch_id) if batch_id else []
-        if before:
-            after = moved_centres(points, [(r.center, r.weight) for r in before], ("lat", "lng"), decay)
-        elif points.isEmpty():
-            after = []
-        else:
-            model = fit_task_model(points, k)
-            after = moved_centres(points, [(c, 0.0) for c in model.centres], ("lat", "lng"), decay)
-        rows = [(i, list(map(float, centre)), float(weight), batch_id) for i, (centre, weight) in enumerate(after)]
-        spark.createDataFrame(rows, CENTRE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(batch_folder(path, batch_id))
+        groups = saved_groups(batch.sparkSession, path, batch_id).withColumn("weight", F.col("weight") * decay) if batch_id else None
+        points = task_points(batch).filter("valid").select("lat", "lng", F.lit(1.0).alias("weight")).persist()
+        new = points if points.isEmpty() else group_means(points, ("lat", "lng"), BATCH_GROUPS, "weight")
+        groups = groups.unionByName(new) if groups else new
+        if groups.count() > KEPT_GROUPS:
+            groups = group_means(groups, ("lat", "lng"), BATCH_GROUPS, "weight")
+        groups.coalesce(1).write.mode("overwrite").parquet(f"{path}/version={batch_id}")
         points.unpersist()
     return foreach_batch(stream, handle, checkpoint, trigger=trigger)
 
 
-def saved_centres(spark: SparkSession, path: str, before: int | None = None) -> list:
-    """Rows of the last saved version of the centres, or of the last one before a batch."""
-    versions = spark.read.schema(CENTRE_SCHEMA).parquet(path)
+def saved_groups(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The last saved weighted groups, or those saved before a batch."""
+    versions = spark.read.schema(f"{GROUP_SCHEMA}, version bigint").parquet(path)
     if before is not None:
         versions = versions.filter(F.col("version") < before)
     last = versions.agg(F.max("version")).first()[0]
-    return versions.filter(F.col("version") == last).orderBy("cluster").collect() if last is not None else []
+    return versions.filter(F.col("version") == F.lit(last)).drop("version")
+
+
+def stream_model(spark: SparkSession, path: str, k: int = TASK_K) -> ClusterModel | None:
+    """The cluster centres that the saved groups give; None without any points."""
+    groups = saved_groups(spark, path)
+    return None if groups.isEmpty() else cluster_groups(groups, ("lat", "lng"), k, "weight")
 
 
 def task_stream_centers_job(spark: SparkSession, base: str, decay: float = 1.0, out: str | None = None,
@@ -408,11 +410,10 @@ def task_stream_centers_job(spark: SparkSession, base: str, decay: float = 1.0,
     """
     out, checkpoint = places(spark, "task-centres", out, checkpoint)
     stream = landed_stream(spark, table_files(base, "task_lines"), VECTOR_SCHEMA, max_files)
-    move_centres_by_stream(stream, out, checkpoint, decay, trigger=None)
-    centres = sorted(tuple(r.center) for r in saved_centres(spark, out))
-    if not centres:
+    summarise_stream(stream, out, checkpoint, decay, trigger=None)
+    model = stream_model(spark, out)
+    if model is None:
         return spark.createDataFrame([], "cluster int, center_lat double, center_lng double, n_points bigint, cost double")
-    model = ClusterModel(tuple(centres), ("lat", "lng"))
     sizes = model.assign(task_points_of(spark, base)).groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n_points"), F.sum(model.nearest_squared_distance()).alias("cost"))
     return model.centres_frame(spark).join(sizes, "cluster", "left").select(

@@ -19,7 +19,7 @@ from cairn.session import staged
 
 #: Powers of two by which the sides of the cubes divide the globe's diameter; the last are 12 m wide.
 LEVELS = (2, 5, 8, 11, 14, 17, 20)
-_AXES = ("x", "y", "z")
+AXES = ("x", "y", "z")
 # Distances in radii that rounding can't tell apart: some micrometres.
 _MARGIN = 1e-12
 
@@ -30,20 +30,20 @@ def on_sphere(df: DataFrame) -> DataFrame:
     return df.withColumns({"x": F.cos(lat) * F.cos(lng), "y": F.cos(lat) * F.sin(lng), "z": F.sin(lat)})
 
 
-def _cube(level: int, place: str = "") -> Column:
+def cube_number(level: int, place: str = "") -> Column:
     """Number of the cube of a level that holds a place."""
     side = 1 << level
-    steps = [F.least(F.floor((F.col(f"{place}{a}") + 1) / 2 * side), F.lit(side - 1)) for a in _AXES]
+    steps = [F.least(F.floor((F.col(f"{place}{a}") + 1) / 2 * side), F.lit(side - 1)) for a in AXES]
     return (steps[0] * side + steps[1]) * side + steps[2]
 
 
 def _cubes(finest: DataFrame, level: int, above: int) -> DataFrame:
     """Filled cubes of a level with the cube `above` that holds each, the bounds of what is inside, and one target."""
-    bounds = [f(f"{end}_{a}").alias(f"{end}_{a}") for end, f in (("low", F.min), ("high", F.max)) for a in _AXES]
-    return finest.groupBy(_cube(above, "one.").alias("above"), _cube(level, "one.").alias("cube")).agg(*bounds, F.min("one").alias("one"))
+    bounds = [f(f"{end}_{a}").alias(f"{end}_{a}") for end, f in (("low", F.min), ("high", F.max)) for a in AXES]
+    return finest.groupBy(cube_number(above, "one.").alias("above"), cube_number(level, "one.").alias("cube")).agg(*bounds, F.min("one").alias("one"))
 
 
-def _length(steps: list[Column]) -> Column:
+def length(steps: list[Column]) -> Column:
     return F.sqrt(reduce(add, (s * s for s in steps)))
 
 
@@ -55,19 +55,19 @@ def nearest(points: DataFrame, targets: DataFrame) -> DataFrame:
     is returned. Without targets there are no rows.
     """
     spots = staged(on_sphere(targets.groupBy("lat", "lng").agg(F.min("target_id").alias("target_id"))), "nearest-targets")
-    one = F.struct(*_AXES)
-    finest = staged(spots.groupBy(_cube(LEVELS[-1]).alias("cube")).agg(
-        *[f(a).alias(f"{end}_{a}") for end, f in (("low", F.min), ("high", F.max)) for a in _AXES], F.min(one).alias("one")), "nearest-cubes")
+    one = F.struct(*AXES)
+    finest = staged(spots.groupBy(cube_number(LEVELS[-1]).alias("cube")).agg(
+        *[f(a).alias(f"{end}_{a}") for end, f in (("low", F.min), ("high", F.max)) for a in AXES], F.min(one).alias("one")), "nearest-cubes")
     # The coarsest cubes are 64 at most.
-    top = [row.cube for row in finest.select(_cube(LEVELS[0], "one.").alias("cube")).distinct().collect()]
+    top = [row.cube for row in finest.select(cube_number(LEVELS[0], "one.").alias("cube")).distinct().collect()]
     start = on_sphere(points.select("point_id", F.col("lat").alias("lat"), F.col("lng").alias("lng")))
     near = start.withColumn("cube", F.explode(F.array(*map(F.lit, top)).cast("array<bigint>")))
-    kept = ["point_id", "lat", "lng", *_AXES, "cube"]
+    kept = ["point_id", "lat", "lng", *AXES, "cube"]
     for above, level in zip(LEVELS, LEVELS[1:]):
         inside = near.withColumnRenamed("cube", "above").join(_cubes(finest, level, above), "above")
-        least = _length([F.greatest(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}"), F.lit(0.0)) for a in _AXES])
-        known = F.min(_length([F.col(a) - F.col(f"one.{a}") for a in _AXES])).over(Window.partitionBy("point_id"))
+        least = length([F.greatest(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}"), F.lit(0.0)) for a in AXES])
+        known = F.min(length([F.col(a) - F.col(f"one.{a}") for a in AXES])).over(Window.partitionBy("point_id"))
         near = inside.withColumns({"least": least, "known": known}).filter(F.col("least") <= F.col("known") + _MARGIN).select(*kept)
-    last = spots.select(_cube(LEVELS[-1]).alias("cube"), "target_id", F.col("lat").alias("to_lat"), F.col("lng").alias("to_lng"))
+    last = spots.select(cube_number(LEVELS[-1]).alias("cube"), "target_id", F.col("lat").alias("to_lat"), F.col("lng").alias("to_lng"))
     found = near.join(last, "cube").select("point_id", F.struct(rounded_haversine_km("lat", "lng", "to_lat", "to_lng").alias("km"), "target_id").alias("to"))
     return found.groupBy("point_id").agg(F.min("to").alias("to")).select("point_id", "to.km", "to.target_id")

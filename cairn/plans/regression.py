@@ -175,3 +175,23 @@ w AS (SELECT fold, n_train, (c * p - b * q) / (a * c - b * b) AS w1, (a * q - b
 SELECT fold, n_train, count(*) AS n_test, w1, w2, avg(power(label - (w1 * x1 + w2 * x2), 2)) AS mse
 FROM w JOIN v USING (fold) GROUP BY ALL
 """
+
+
+#: Shares of the lines below which the residual quantiles lie.
+RESIDUAL_SHARES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
+
+
+def regression_residual_quantiles(spark: SparkSession, base: str, shares: tuple[float, ...] = RESIDUAL_SHARES) -> DataFrame:
+    """Where the two-feature model misses: quantiles of label minus prediction, for the descent fit and for least squares.
+
+    One row per model and share `q`, with the number of lines. Both models are fitted from one aggregation and measured in another. Each
+    quantile is the residual of some line whose rank is off by at most a thousandth of all lines; NULL if least squares has no solution.
+    """
+    rows = training_rows(spark, base)
+    moments = feature_moments(rows)
+    models = {"descent": gradient_descent(moments, GD_STEP, GD_MAX_STEPS), "ols": least_squares(moments)}
+    found = rows.agg(F.count(F.lit(1)).alias("n"), *[
+        F.percentile_approx(F.col("label") - m.predict("features"), list(shares), 10_000).alias(name) for name, m in models.items()])
+    each = [F.struct(F.lit(name).alias("model"), F.lit(float(q)).alias("q"), F.get(name, F.lit(i)).alias("residual"))
+            for name in models for i, q in enumerate(shares)]
+    return found.filter("n > 0").select("n", F.explode(F.array(*each)).alias("r")).select("r.model", "r.q", "n", "r.residual")

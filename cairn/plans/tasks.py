@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.geo import rounded_haversine_km
+from cairn.operators.around import connected_areas, totals_within
 from cairn.operators.clustering import ClusterModel, cluster_groups, fit_kmeans, group_means
 from cairn.operators.nearest import nearest
 from cairn.operators.relational import number_in_order, rank_by_frequency, value_frequency
@@ -360,6 +361,30 @@ def point_nearest_task_job(spark: SparkSession, base: str) -> DataFrame:
             .select("line_id", "lat", "lng", "km", F.col("target_id").alias("task_line_id"), "task_id"))
 
 
+def point_price_estimate_job(spark: SparkSession, base: str, radius_km: float = 1.0) -> DataFrame:
+    """For every new point, how many tasks with a price lie within the radius, and their mean price.
+
+    Points and tasks with a latitude beyond the poles are left out. Every task line counts, copies too;
+    without a task in reach the mean is NULL.
+    """
+    on_earth = F.col("lat").between(-90, 90)
+    priced = task_records(read_table(spark, base, "task_lines")).filter(F.col("valid") & on_earth & F.col("price").isNotNull())
+    points = staged(valid_vector_points(read_table(spark, base, "vector_lines")).filter(on_earth), "new-points")
+    around = totals_within(points.withColumnRenamed("line_id", "point_id"), priced.select("lat", "lng", F.col("price").alias("value")), radius_km)
+    return (points.join(around, points["line_id"] == around["point_id"], "left")
+            .select("line_id", "lat", "lng", F.coalesce("n", F.lit(0)).alias("n_tasks"), (F.col("total") / F.col("n")).alias("avg_price")))
+
+
+def task_area_job(spark: SparkSession, base: str, radius_km: float = 0.2) -> DataFrame:
+    """The connected area of every task: line_id, area_id (the smallest line_id in it) and n_tasks.
+
+    Tasks within the radius of each other share an area, in any number of steps; areas have any shape and size, and a task
+    apart from all others is one of its own. Tasks with a latitude beyond the poles are left out.
+    """
+    places = staged(task_points_of(spark, base).filter(F.col("lat").between(-90, 90)).select(F.col("line_id").alias("place_id"), "lat", "lng"), "task-places")
+    return connected_areas(places, radius_km).toDF("line_id", "area_id", "n_tasks")
+
+
 # ---------------------------------------------------------------- centres of a stream
 
 GROUP_SCHEMA = "lat double, lng double, weight double"

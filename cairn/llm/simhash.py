@@ -1,17 +1,16 @@
 """Near-duplicate documents by SimHash fingerprints and multi-index hashing.
 
-A fingerprint has 64 bits, each the majority vote of the hashes of all word shingles. To find
-fingerprints that differ in at most two bits, each one is looked up not only as it is but also
-with every single bit of each of its segments turned: the ball of radius one in that segment,
-the other segments staying as they are. Two fingerprints within two bits share at least one
-such probe, and those that share one are within two bits. A bucket of the table is a whole
-probe, not a segment alone, so it holds 65 fingerprints at most, however many near copies a
-text has, and there is no hot bucket to cut or cap.
+A fingerprint has 64 bits, each the majority vote of the hashes of all word shingles. It is cut
+into two segments, and each segment has a table of the fingerprints by its value. Two fingerprints that
+differ in at most three bits differ in at most one bit in one of the segments. So each fingerprint
+is looked up in both tables, with its own value and with every single bit of it turned, and what is
+found is compared in full. Values that many fingerprints share, as those of near copies may, are left out there:
+their fingerprints meet in buckets of whole probes instead, which stay small however many they are.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pandas as pd
@@ -19,10 +18,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.llm.components import connected_components
 from cairn.llm.staging import beside, stage
+from cairn.operators.components import connected_components
 
-SEGMENTS = 4
+SEGMENTS, WIDTH = 2, 32
+#: Fingerprints with one value of a segment that are compared one by one; more meet by whole probes.
+BUCKET = 32
 SEED = 42
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _BLOCK = 1 << 16
@@ -60,25 +61,49 @@ def fingerprint(text: str, shingle_words: int = 3) -> Column:
     return of_texts(F.col(text))
 
 
-def hamming_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
-    """Links `a, b` that tie all fingerprints within `max_bits` (0, 1 or 2) of one another.
+def _ball(width: int, radius: int) -> list[int]:
+    """Masks that turn up to `radius` of `width` bits, as signed 64-bit numbers."""
+    masks = [sum(1 << bit for bit in bits) for n in range(radius + 1) for bits in combinations(range(width), n)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
 
-    `prints` has a bigint column `fingerprint` without repeats. Fingerprints in one bucket
-    are tied to one of them rather than all to all; no link between groups is lost.
+
+def _turned(rows: DataFrame, value: str, masks: list[int]) -> DataFrame:
+    """Each row once for every mask, with `value` changed by it, and the mask."""
+    every = rows.select("*", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask"))
+    return every.withColumn(value, F.col(value).bitwiseXOR(F.col("mask")))
+
+
+def hamming_links(prints: DataFrame, max_bits: int = 2, bucket: int = BUCKET) -> DataFrame:
+    """Links `a, b` that tie all fingerprints within `max_bits` (0 to 3) of one another.
+
+    `prints` has a bigint column `fingerprint` without repeats. Every link is within `max_bits`. Where more than
+    `bucket` fingerprints share a segment, they may be tied over others instead of all to all; no link between groups is lost.
+    """
+    if max_bits not in range(4):
+        raise ValueError("max_bits must be from 0 to 3")
+    prints = prints.select("fingerprint")
+    # The number of the segment stands above its bits, so both tables are one.
+    segments = [F.shiftrightunsigned("fingerprint", s * WIDTH).bitwiseAND(F.lit((1 << WIDTH) - 1)).bitwiseOR(F.lit(s << WIDTH)) for s in range(SEGMENTS)]
+    table = prints.select("fingerprint", F.explode(F.array(*segments)).alias("value"))
+    probes = _turned(table, "value", _ball(WIDTH, max_bits // SEGMENTS)).select(F.col("fingerprint").alias("a"), "value")
+    crowded = stage(table.groupBy("value").count().filter(F.col("count") > bucket).select("value"), "crowded-segments")
+    found = probes.join(table.join(crowded, "value", "left_anti").withColumnRenamed("fingerprint", "b"), "value")
+    links = found.filter((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).select("a", "b")
+    if not crowded.isEmpty():
+        links = links.union(_probe_links(probes.join(crowded, "value", "left_semi").select(F.col("a").alias("fingerprint")).distinct(), max_bits))
+    return links.distinct()
+
+
+def _probe_links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links by whole probes: two fingerprints are within `max_bits` if one can be turned into a probe near the other.
+
+    A bucket holds at most as many fingerprints as there are masks. All are tied to one that is at most half of `max_bits` from the probe.
     """
-    if max_bits not in (0, 1, 2):
-        raise ValueError("max_bits must be 0, 1 or 2")
-    width = 64 // SEGMENTS
-    balls = [[1 << (s * width + bit) for bit in range(width)] for s in range(SEGMENTS)] if max_bits else []
-    turned = [0, *(m - (1 << 64) if m >> 63 else m for ball in balls for m in ball)]
-    table = (prints.select("fingerprint", F.explode(F.array(*map(F.lit, turned))).alias("mask"))
-             .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("probe"))
-             .groupBy("probe").agg(F.collect_list("fingerprint").alias("found")).filter(F.size("found") > 1))
-    # Within one bit, one of the two is the probe itself.
-    hub = F.array_min("found") if max_bits == 2 else F.when(F.array_contains("found", F.col("probe")), F.col("probe"))
-    return (table.select(F.explode("found").alias("a"), hub.alias("b"))
-            .filter((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
-            .distinct())
+    half = max_bits // 2
+    probes = _turned(prints.withColumn("probe", F.col("fingerprint")), "probe", _ball(64, max_bits - half))
+    hub = F.min(F.when(F.bit_count("mask") <= half, F.col("fingerprint")))
+    met = probes.groupBy("probe").agg(F.collect_list("fingerprint").alias("found"), hub.alias("b")).filter("size(found) > 1 and b is not null")
+    return met.select(F.explode("found").alias("a"), "b").filter("a != b")
 
 
 def near_duplicate_groups(prints: DataFrame, max_bits: int = 2) -> DataFrame:

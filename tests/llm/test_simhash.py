@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from cairn.llm import simhash
-from cairn.llm.components import connected_components
+from cairn.operators.components import connected_components
 
 
 def plain_simhash(text):
@@ -17,13 +17,13 @@ def plain_simhash(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-def plain_groups(values):
-    """Smallest index reachable over pairs that differ in at most two bits."""
+def plain_groups(values, max_bits=2):
+    """Smallest index reachable over pairs that differ in at most so many bits."""
     root = list(range(len(values)))
     find = lambda i: i if root[i] == i else find(root[i])
     for i, a in enumerate(values):
         for j in range(i):
-            if bin(a ^ values[j]).count("1") <= 2:
+            if bin(a ^ values[j]).count("1") <= max_bits:
                 a_root, b_root = sorted((find(i), find(j)))
                 root[b_root] = a_root
     return [find(i) for i in range(len(values))]
@@ -46,6 +46,27 @@ def test_groups_match_all_pairs(spark):
     assert [got[i] for i in range(len(values))] == plain_groups(values)
 
 
+def test_segment_tables_and_crowded_segments_find_all_groups(spark):
+    random.seed(9)
+    seeds = [random.getrandbits(64) for _ in range(6)]
+    values = list({s ^ sum({1 << random.randrange(64) for _ in range(random.randrange(7))}) for s in seeds for _ in range(40)}
+                  | {seeds[0] ^ sum({1 << random.randrange(32) for _ in range(8)}) for _ in range(60)})
+    signed = [v - (v >> 63 << 64) for v in values]
+    prints = spark.createDataFrame([(v,) for v in signed], "fingerprint long")
+    for max_bits in (1, 2, 3):
+        near = {(a, b) for a in values for b in values if a != b and (a ^ b).bit_count() <= max_bits}
+        want = plain_groups(values, max_bits)
+        # No value is crowded, some are, all are.
+        for bucket in (1000, 20, 0):
+            links = {(r.a % 2**64, r.b % 2**64) for r in simhash.hamming_links(prints, max_bits, bucket).collect()}
+            assert links <= near and (bucket < 1000 or links == near)
+            groups = {v: v for v in values}
+            while any(groups[a] > groups[b] for a, b in links | {(b, a) for a, b in links}):
+                for a, b in links:
+                    groups[a] = groups[b] = min(groups[a], groups[b])
+            assert len({(groups[v], w) for v, w in zip(values, want)}) == len(set(want)) == len(set(groups.values()))
+
+
 def test_links_within_one_bit_and_none(spark):
     prints = spark.createDataFrame([(0,), (1,), (3,), (7 << 40,)], "fingerprint long")
     assert {tuple(sorted(r)) for r in simhash.hamming_links(prints, 1).collect()} == {(0, 1), (1, 3)}

@@ -1,8 +1,12 @@
 """Exact top-k search by inner product with cover trees over queries and candidates.
 
-Both sides are cut into blocks. For each pair of blocks a task indexes both and walks the two
-trees together: a pair of nodes is left out when their centres and covering radii show that no
-candidate below the one can beat the worst k-th score among the queries below the other.
+The leaves of a cover tree over a sample divide space into regions. Candidates of one region that are
+about as far from its centre form a cell, and a cell is cut into blocks of bounded size. Every query
+first searches one promising block. Its k-th score there and the covering radii of the cells then show
+which other blocks may hold something better, and only those are sent to it. For each pair of blocks
+a task indexes both sides and walks the two trees together: a pair of nodes is left out when their
+centres and covering radii show that no candidate below the one can beat the worst k-th score among
+the queries below the other.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -21,7 +25,11 @@ from cairn.llm.staging import stage
 
 CANDIDATE_ROWS = 8192
 QUERY_ROWS = 2048
+#: Candidates that the regions are made from, at most; every candidate is then placed in one.
+SAMPLE_ROWS = 8192
+MOST_REGIONS = 256
 LEAF = 128
+_LEVELS = 64
 _LOWEST = np.iinfo(np.int64).min
 _NO_ID = np.iinfo(np.int64).max
 _FOUND = "query_id long, copy int, vec_id long, score long"
@@ -114,6 +122,63 @@ def search(queries: np.ndarray, query_ids: np.ndarray, bar: np.ndarray, candidat
     return found, scores
 
 
+def region_centres(sample: np.ndarray, regions: int) -> np.ndarray:
+    """Centres of up to four times `regions` regions, neighbours in a row: means of the fuller leaves of a cover tree."""
+    if not len(sample):
+        return np.zeros((1, 1))
+    leaf = -(-len(sample) // regions)
+    leaves, open_nodes = [], [cover_tree(sample, leaf)]
+    while open_nodes:
+        node = open_nodes.pop()
+        open_nodes += reversed(node.children)
+        if not node.children:
+            leaves.append(node.rows)
+    full = [rows for rows in leaves if len(rows) >= leaf / 4] or [np.arange(len(sample))]
+    return np.stack([sample[rows].mean(axis=0) for rows in full])
+
+
+def place(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cell of each point and its distance from the centre of the cell's region.
+
+    A region has a cell for every doubling of the distance, so a few far points don't widen the others' radius.
+    """
+    points, centres = _as_wide(points.astype(float), centres)
+    nearest = np.argmin((centres**2).sum(axis=1) - 2 * points @ centres.T, axis=1)
+    away = np.linalg.norm(points - centres[nearest], axis=1)
+    return nearest * _LEVELS + np.minimum(np.log2(away + 1), _LEVELS - 1).astype(int), away
+
+
+@dataclass
+class Cells:
+    """All cells that hold candidates: number, covering radius, rows, first block and number of blocks of each."""
+
+    centres: np.ndarray
+    cell: np.ndarray
+    radius: np.ndarray
+    rows: np.ndarray
+
+    def __post_init__(self):
+        self.blocks = -(-self.rows // CANDIDATE_ROWS)
+        self.first = np.cumsum(self.blocks) - self.blocks
+
+    def promising(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """The block that each query searches first: of the cell whose centre scores best, among those with over k rows if any."""
+        points, centres = _as_wide(queries.astype(float), self.centres)
+        scores = (points @ centres.T)[:, self.cell // _LEVELS]
+        if (self.rows > k).any():
+            scores[:, self.rows <= k] = -np.inf
+        return self.first[np.argmax(scores, axis=1)]
+
+    def worthwhile(self, queries: np.ndarray, bar: np.ndarray) -> list[np.ndarray]:
+        """The blocks that may hold a candidate that reaches each query's bar."""
+        points, centres = _as_wide(queries.astype(float), self.centres)
+        reach = np.linalg.norm(points, axis=1)[:, None] * self.radius
+        sizes = np.linalg.norm(points, axis=1)[:, None] * np.linalg.norm(centres, axis=1)[self.cell // _LEVELS]
+        most = (points @ centres.T)[:, self.cell // _LEVELS] + reach + 1e-9 * (1 + reach + sizes)
+        block_cells = np.repeat(np.arange(len(self.cell)), self.blocks)
+        return [np.flatnonzero(can[block_cells]) for can in most >= bar[:, None]]
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024) -> DataFrame:
     """The k vectors with the highest inner product for each query: `query_id, rank, vec_id, score`.
 
@@ -123,40 +188,83 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
     shorter vectors count as filled up with zeros. Repeated candidates each take a rank. Query rows
     that share an id are searched apart: each of them gives k rows, ranked from 1.
     """
+    spark, whole = vectors.sparkSession, _whole(vectors, scale)
+    regions = min(MOST_REGIONS, max(1, -(-whole.count() // CANDIDATE_ROWS)))
+    sample = whole.orderBy(F.rand(0)).limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]
+    centres = region_centres(_matrix(sample).astype(float), regions)
+
+    @F.pandas_udf("cell int, away double")
+    def placed(column: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("cell", "away"), place(_matrix(column), centres))))
+
+    row = F.monotonically_increasing_id().alias("row")
+    data = stage(whole.select("vec_id", "vector", row, placed("vector").alias("at")).select("*", "at.*").drop("at"), "candidates")
     copy = F.row_number().over(Window.partitionBy("vec_id").orderBy("vector"))
-    data, asked = stage(_whole(vectors, scale), "candidates"), stage(_whole(queries, scale).withColumn("copy", copy), "queries")
-    parts, blocks = (max(1, -(-x.count() // rows)) for x, rows in ((data, CANDIDATE_ROWS), (asked, QUERY_ROWS)))
-    data = data.withColumn("part", _deal("vec_id", parts)).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asked = asked.withColumn("block", _deal("vec_id", blocks))
+    asked = stage(_whole(queries, scale).withColumn("copy", copy).select("*", row, placed("vector")["cell"].alias("cell")), "queries")
+
+    # At most 64 cells a region, so these tables are small however many rows there are.
+    held = data.groupBy("cell").agg(F.max("away").alias("radius"), F.count("*").alias("rows")).orderBy("cell").toPandas()
+    if held.empty:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    cells = Cells(centres, *(held[c].to_numpy() for c in ("cell", "radius", "rows")))
+    first = spark.createDataFrame(pd.DataFrame({"cell": cells.cell, "first": cells.first, "blocks": cells.blocks}), "cell int, first long, blocks long")
+    data = data.join(F.broadcast(first), "cell").select("vec_id", "vector", (F.col("first") + _deal("row", F.col("blocks"))).alias("block"))
+    # Queries of neighbouring regions share a group of about QUERY_ROWS.
+    sizes = asked.groupBy("cell").agg(F.count("*").alias("n")).orderBy("cell").toPandas()
+    before = spark.createDataFrame(sizes.assign(before=sizes["n"].cumsum() - sizes["n"]), "cell int, n long, before long")
+    group = F.floor((F.col("before") + _deal("row", F.col("n"))) / QUERY_ROWS)
+    asked = asked.join(F.broadcast(before), "cell").select("vec_id", "copy", "vector", group.alias("group"))
+
+    @F.pandas_udf("long")
+    def promising(column: pd.Series) -> pd.Series:
+        return pd.Series(cells.promising(_matrix(column), k))
+
+    @F.pandas_udf("array<long>")
+    def worthwhile(column: pd.Series, bar: pd.Series) -> pd.Series:
+        steps = range(0, len(column), 256)
+        return pd.Series([b for i in steps for b in cells.worthwhile(_matrix(column[i:i + 256]), bar[i:i + 256].to_numpy())], dtype=object)
 
     def matched(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"query_id": [], "copy": [], "vec_id": [], "score": []}, dtype="int64")
-        width = max(left["vector"].map(len).max(), right["vector"].map(len).max())
-        a, b = (np.stack([np.pad(np.asarray(v), (0, width - len(v))) for v in x["vector"]]) for x in (left, right))
+        a, b = _as_wide(_matrix(left["vector"]), _matrix(right["vector"]))
         query_ids = left["vec_id"].to_numpy()
         found, scores = search(a, query_ids, left["bar"].to_numpy(), b, right["vec_id"].to_numpy(), k)
         real = found != _NO_ID
         return pd.DataFrame({"query_id": np.repeat(query_ids, k)[real.ravel()], "copy": np.repeat(left["copy"].to_numpy(), k)[real.ravel()], "vec_id": found[real], "score": scores[real]})
 
-    def against(some: DataFrame, numbers: range) -> DataFrame:
-        dealt = some.withColumn("part", F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1]))))
-        return (dealt.groupBy("block", "part").cogroup(data.filter(F.col("part").between(numbers[0], numbers[-1])).groupBy("block", "part"))
-                .applyInPandas(matched, _FOUND))
-
-    # The first part sets a bar for each query: what the other parts find must reach it.
-    found = stage(against(asked.withColumn("bar", F.lit(_LOWEST + 1)), range(1)), "first-found")
-    if parts > 1:
-        bars = found.groupBy("query_id", "copy").agg(F.when(F.count("*") >= k, F.min("score")).alias("bar"))
-        barred = (asked.join(bars.withColumnRenamed("query_id", "vec_id"), ["vec_id", "copy"], "left")
-                  .withColumn("bar", F.coalesce("bar", F.lit(_LOWEST + 1))))
-        found = found.union(against(barred, range(1, parts)))
+    def against(some: DataFrame) -> DataFrame:
+        pairs = some.select(F.col("group").alias("asking"), F.col("block").alias("asked")).distinct()
+        sent = data.join(pairs, F.col("block") == F.col("asked")).select("asking", "asked", "vec_id", "vector")
+        return some.groupBy("group", "block").cogroup(sent.groupBy("asking", "asked")).applyInPandas(matched, _FOUND)
+
+    asked = stage(asked.withColumn("block", promising("vector")).withColumn("bar", F.lit(_LOWEST + 1)), "first-blocks")
+    found = stage(against(asked), "first-found")
+    if cells.blocks.sum() > 1:
+        # What the other blocks find must reach the k-th score of the first.
+        bars = found.groupBy(F.col("query_id").alias("vec_id"), "copy").agg(F.when(F.count("*") >= k, F.min("score")).alias("reached"))
+        barred = asked.join(bars, ["vec_id", "copy"], "left").withColumn("bar", F.coalesce("reached", "bar"))
+        others = F.array_remove(worthwhile("vector", "bar"), F.col("block"))
+        found = found.union(against(barred.select("vec_id", "copy", "vector", "group", "bar", F.explode(others).alias("block"))))
     rank = F.row_number().over(Window.partitionBy("query_id", "copy").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _deal(column: str, n: int):
-    return F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    """Vectors as rows, filled up with zeros."""
+    rows = np.zeros((len(vectors), max(map(len, vectors), default=0)), dtype=np.int64)
+    for row, vector in zip(rows, vectors):
+        row[:len(vector)] = vector
+    return rows
+
+
+def _as_wide(*tables: np.ndarray) -> list[np.ndarray]:
+    width = max(t.shape[1] for t in tables)
+    return [np.pad(t, ((0, 0), (0, width - t.shape[1]))) for t in tables]
+
+
+def _deal(column: str, n: Column) -> Column:
+    return F.pmod(F.xxhash64(column), n)
 
 
 def _whole(vectors: DataFrame, scale: int) -> DataFrame:

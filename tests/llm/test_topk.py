@@ -58,3 +58,31 @@ def test_covering_radii_hold():
         rows += [] if node.children else node.rows.tolist()
         open_nodes += node.children
     assert sorted(rows) == list(range(2000))
+
+
+def test_most_blocks_are_never_sent_where_vectors_cluster(monkeypatch):
+    monkeypatch.setattr(topk, "CANDIDATE_ROWS", 100)
+    rng = np.random.default_rng(3)
+    middles = rng.normal(size=(30, 16)) * 1000
+    points = np.vstack([middles[rng.integers(0, 30, 6000)] + rng.normal(size=(6000, 16)) * 20, rng.normal(size=(20, 16)) * 3000]).round()
+    centres = topk.region_centres(points[::3], 40)
+    cell, away = topk.place(points, centres)
+    held = np.unique(cell)
+    cells = topk.Cells(centres, held, np.array([away[cell == c].max() for c in held]), np.array([(cell == c).sum() for c in held]))
+    queries = points[:6000:50]
+    scores = queries @ points.T
+    bars = np.sort(scores, axis=1)[:, -10]
+    sent = cells.worthwhile(queries, bars)
+    assert sum(map(len, sent)) < 0.3 * len(queries) * cells.blocks.sum()
+    block_cells = np.repeat(held, cells.blocks)
+    for row, bar, blocks in zip(scores, bars, sent):
+        assert set(cell[row >= bar]) <= set(block_cells[blocks])
+
+
+def test_vectors_of_unequal_length_count_as_filled_up(spark, monkeypatch):
+    monkeypatch.setattr(topk, "CANDIDATE_ROWS", 20)
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(x) for x in rng.integers(-9, 9, rng.integers(0, 6))]) for i in range(150)]
+    data = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    filled = [(i, v + [0.0] * (6 - len(v))) for i, v in rows]
+    assert sorted(map(tuple, topk.top_k(data, data.filter("vec_id < 20"), k=5).collect())) == plain_top_k(filled, range(20), 5)

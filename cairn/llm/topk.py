@@ -25,7 +25,7 @@ from cairn.llm.staging import stage
 
 CANDIDATE_ROWS = 8192
 QUERY_ROWS = 2048
-#: Candidates that the regions are made from, at most; every candidate is then placed in one.
+#: Candidates that the regions are made from, about; every candidate is then placed in one.
 SAMPLE_ROWS = 8192
 MOST_REGIONS = 256
 LEAF = 128
@@ -189,8 +189,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
     that share an id are searched apart: each of them gives k rows, ranked from 1.
     """
     spark, whole = vectors.sparkSession, _whole(vectors, scale)
-    regions = min(MOST_REGIONS, max(1, -(-whole.count() // CANDIDATE_ROWS)))
-    sample = whole.orderBy(F.rand(0)).limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]
+    n = whole.count()
+    regions = min(MOST_REGIONS, max(1, -(-n // CANDIDATE_ROWS)))
+    sample = whole.filter(F.rand(0) <= SAMPLE_ROWS / max(n, 1)).select("vector").toPandas()["vector"]
     centres = region_centres(_matrix(sample).astype(float), regions)
 
     @F.pandas_udf("cell int, away double")

@@ -28,6 +28,8 @@ ARC_FIELDS = {
 RECORD = ("record_id string, url string, ip string, date string, http string, payload binary, payload_bytes long, "
           "payload_digest string, block_digest string")
 _MADE_OF = [c.split()[0] for c in RECORD.split(", ")]
+#: Records in one written file, at most.
+FILE_RECORDS = 10_000
 _END = "\r\n"
 
 
@@ -106,7 +108,7 @@ def convert_archives(archives: DataFrame, rank: Column, out: str) -> None:
 
     Of records with equal payloads, the one with the largest `rank` (an expression over the
     columns of RECORD; nulls lowest) is written as a response and the others as revisits that
-    refer to it. Each task writes a gzipped file for the archives that it read.
+    refer to it. Each task writes gzipped files of at most FILE_RECORDS records, so that readers can hold a file.
     """
     keyed = arc_records(archives, payloads=False).select("payload_digest", F.struct(rank.alias("rank"), "record_id", "url", "date").alias("key"))
     shared = stage(keyed.groupBy("payload_digest").agg(F.max("key").alias("original"), F.count("*").alias("n")).filter("n > 1").drop("n"),
@@ -129,7 +131,8 @@ def convert_archives(archives: DataFrame, rank: Column, out: str) -> None:
     # Payloads are bytes; as a string column they pass through the text writer unchanged.
     block = F.concat("http", F.when(again, "").otherwise(F.col("payload").cast("string")))
     length = F.concat(F.lit(f"{_END}Content-Length: "), F.octet_length(block).cast("string"), F.lit(_END + _END))
-    records.select(F.concat(head, length, block)).write.option("lineSep", _END + _END).option("compression", "gzip").text(out)
+    (records.select(F.concat(head, length, block)).write.option("lineSep", _END + _END).option("compression", "gzip")
+     .option("maxRecordsPerFile", FILE_RECORDS).text(out))
 
 
 def read_warc(content: bytes) -> Iterator[tuple[dict, bytes]]:

@@ -57,6 +57,17 @@ def test_written_records(spark, files):
             assert records[r.refers_to].record_type == "response" and records[r.refers_to].payload_digest == r.payload_digest
 
 
+def test_long_archives_are_split_over_files(spark, monkeypatch):
+    monkeypatch.setattr(archives, "FILE_RECORDS", 10)
+    out = run_dir(spark, "warc")
+    pages = [(i, b"page %d" % (i // 2)) for i in range(95)]
+    got = archives.converted_pages(spark.createDataFrame([("one.arc", arc(b"one", V1, pages))], "path string, content binary").coalesce(1), out).collect()
+    assert Counter((r.page_id, r.record_type, r.refers_to) for r in got) == Counter(
+        (i, "revisit", i + 1) if i % 2 == 0 and i < 94 else (i, "response", None) for i in range(95))
+    sizes = [len(list(archives.read_warc(r.content))) for r in spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(out).collect()]
+    assert sum(sizes) == 95 and max(sizes) <= 10
+
+
 def test_no_archives_and_broken_ones(spark, files):
     assert archives.converted_pages(files.limit(0), run_dir(spark, "warc")).count() == 0
     with pytest.raises(ValueError, match="not a header line"):

@@ -85,7 +85,8 @@ def hamming_links(prints: DataFrame, max_bits: int = 2, bucket: int = BUCKET) ->
     # The number of the segment stands above its bits, so both tables are one.
     segments = [F.shiftrightunsigned("fingerprint", s * WIDTH).bitwiseAND(F.lit((1 << WIDTH) - 1)).bitwiseOR(F.lit(s << WIDTH)) for s in range(SEGMENTS)]
     table = prints.select("fingerprint", F.explode(F.array(*segments)).alias("value"))
-    probes = _turned(table, "value", _ball(WIDTH, max_bits // SEGMENTS)).select(F.col("fingerprint").alias("a"), "value")
+    # Spark takes the probes for as small as the fingerprints they come from and would send them all through the driver.
+    probes = _turned(table, "value", _ball(WIDTH, max_bits // SEGMENTS)).select(F.col("fingerprint").alias("a"), "value").hint("merge")
     crowded = stage(table.groupBy("value").count().filter(F.col("count") > bucket).select("value"), "crowded-segments")
     found = probes.join(table.join(crowded, "value", "left_anti").withColumnRenamed("fingerprint", "b"), "value")
     links = found.filter((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).select("a", "b")

@@ -67,6 +67,12 @@ def test_segment_tables_and_crowded_segments_find_all_groups(spark):
             assert len({(groups[v], w) for v, w in zip(values, want)}) == len(set(want)) == len(set(groups.values()))
 
 
+def test_probes_are_never_broadcast(spark):
+    prints = spark.range(50).select(F.xxhash64("id").alias("fingerprint"))
+    plan = simhash.hamming_links(prints)._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.splitlines() if "Join" in line and "Inner" in line and "SortMergeJoin" not in line] == []
+
+
 def test_links_within_one_bit_and_none(spark):
     prints = spark.createDataFrame([(0,), (1,), (3,), (7 << 40,)], "fingerprint long")
     assert {tuple(sorted(r)) for r in simhash.hamming_links(prints, 1).collect()} == {(0, 1), (1, 3)}

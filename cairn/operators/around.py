@@ -67,14 +67,15 @@ def totals_within(points: DataFrame, targets: DataFrame, km: float) -> DataFrame
     above = side
     for level in (side, side * PARTS, side * PARTS**2):
         cubes = spots.groupBy(_cube(above).alias("above"), _cube(level).alias("cube")).agg(*_bounds(), F.sum("n").alias("n"), F.sum("total").alias("total"))
-        met = open_.join(cubes, "above")
+        # Spark takes rows written many times over for as small as their files and would send them through the driver.
+        met = open_.hint("merge").join(cubes, "above")
         least = length([F.greatest(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}"), F.lit(0.0)) for a in AXES])
         most = length([F.greatest(F.abs(F.col(f"low_{a}") - F.col(a)), F.abs(F.col(a) - F.col(f"high_{a}"))) for a in AXES])
         met = staged(met.filter(least <= far).select(*kept, F.col("cube").alias("above"), "n", "total", (most <= near).alias("whole")), "around-cubes")
         found.append(met.filter("whole").select("lat", "lng", "n", "total"))
         open_, above = met.filter("not whole").select(*kept, "above"), level
     last = spots.select(_cube(above).alias("above"), F.col("lat").alias("to_lat"), F.col("lng").alias("to_lng"), "n", "total")
-    found.append(open_.join(last, "above").filter(rounded_haversine_km("lat", "lng", "to_lat", "to_lng") <= km).select("lat", "lng", "n", "total"))
+    found.append(open_.hint("merge").join(last, "above").filter(rounded_haversine_km("lat", "lng", "to_lat", "to_lng") <= km).select("lat", "lng", "n", "total"))
     # Written down, so that the join splits a place with very many points over tasks.
     sums = staged(reduce(DataFrame.union, found).groupBy("lat", "lng").agg(F.sum("n").alias("n"), F.sum("total").alias("total")), "around-totals")
     return points.select("point_id", "lat", "lng").join(sums, ["lat", "lng"]).select("point_id", "n", "total")

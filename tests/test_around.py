@@ -1,5 +1,6 @@
 import random
 
+from cairn.operators import around
 from cairn.operators.around import connected_areas, totals_within
 from cairn.plans import tasks
 from tests.test_nearest import plain_km
@@ -66,6 +67,26 @@ def test_totals_equal_a_sum_over_all_pairs(spark):
         assert got == {i: (len(v), round(sum(v), 6)) for i, v in want.items() if v}
 
 
+def written_tables(monkeypatch):
+    """Plan and table of whatever the operators write down from now on, by name."""
+    found, write = {}, around.staged
+
+    def staged(df, name):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        found.setdefault(name, []).append((plan, table := write(df, name)))
+        return table
+
+    monkeypatch.setattr(around, "staged", staged)
+    return found
+
+
+def test_points_with_the_cubes_around_them_are_never_broadcast(spark, monkeypatch):
+    written = written_tables(monkeypatch)
+    totals_within(spark.createDataFrame([(1, 22.5, 113.9)], "point_id long, lat double, lng double"),
+                  spark.createDataFrame([(22.5, 113.9, 1.0)], "lat double, lng double, value double"), 1.0)
+    assert all("BroadcastHashJoin" not in plan for name in ("around-cubes", "around-totals") for plan, _ in written[name])
+
+
 def test_jobs_over_task_lines(spark, sf_small):
     rows = tasks.task_points_of(spark, sf_small).filter("lat between -90 and 90").toPandas()
     found = {r.line_id: (r.area_id, r.n_tasks) for r in tasks.task_area_job(spark, sf_small).collect()}

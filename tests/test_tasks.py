@@ -2,6 +2,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cairn.plans import tasks as t
 from cairn.sources.lines import task_points
@@ -92,6 +93,19 @@ def test_summary_and_distance(spark, sf_mid):
         assert row["n_tasks"] == (dist["cluster"] == c).sum()
 
 
+def test_many_points_end_at_a_fixed_point_of_all(spark):
+    from cairn.operators.clustering import fit_kmeans
+    # Made-up places around five towns, and one far off.
+    town = F.col("id") % 5
+    places = spark.range(20000).select((22 + town + F.randn(1) / 3).alias("lat"), (113 + town * town / 5 + F.randn(2) / 3).alias("lng"))
+    places = places.union(spark.createDataFrame([(-80.0, 1e4)], "lat double, lng double")).localCheckpoint()
+    for k in (3, 6):
+        model = fit_kmeans(places, k=k, many=1000)
+        means = model.assign(places).groupBy("cluster").agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng")).orderBy("cluster").collect()
+        assert len(means) == k and list(model.centres) == sorted(model.centres)
+        assert all(abs(r.lat - lat) < 1e-7 and abs(r.lng - lng) < 1e-7 for r, (lat, lng) in zip(means, model.centres))
+
+
 def test_k_sweep_costs_fall(spark, sf_small):
     sweep = t.task_kmeans_k_sweep(spark, sf_small).toPandas().sort_values("k")
     assert list(sweep["k"]) == list(range(2, 9))

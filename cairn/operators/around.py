@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 from itertools import product
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from cairn.session import staged
 PARTS = 4
 #: How often the cubes of an area are cut before single places are compared.
 CUTS = 3
+#: Cubes along the side of a block in which neighbouring cubes meet.
+BLOCK = 8
 
 
 def _reach(km: float) -> tuple[float, float]:
@@ -93,6 +96,13 @@ def _compared(pairs: DataFrame, near: float, far: float) -> DataFrame:
     return pairs.filter(least <= far).select("node_a", "node_b", F.col("a.cube").alias("cube_a"), F.col("b.cube").alias("cube_b"), (apart <= near).alias("linked"))
 
 
+def _between(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """Of pairs of nodes, those whose ends have different roots; a node without a root is its own."""
+    for end in ("node_a", "node_b"):
+        pairs = pairs.join(roots.toDF(end, f"root_{end}"), end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
+    return pairs.filter("root_node_a != root_node_b").drop("root_node_a", "root_node_b")
+
+
 def connected_areas(places: DataFrame, km: float) -> DataFrame:
     """The area of every place: `place_id, area_id, n_places`.
 
@@ -107,19 +117,30 @@ def connected_areas(places: DataFrame, km: float) -> DataFrame:
     spots = staged(on_sphere(places.groupBy("lat", "lng").agg(F.min("place_id").alias("place_id"), F.count(F.lit(1)).alias("n"))), "area-places")
     nodes = staged(spots.groupBy(_cube(side).alias("cube")).agg(
         F.min("place_id").alias("node"), F.sum("n").alias("n"), *_bounds(), F.min(F.struct(*AXES)).alias("one")), "area-cubes")
-    # One of each two opposite steps, so that no pair comes twice.
     width = math.floor(far * side / 2) + 1
-    steps = [s for s in product(range(-width, width + 1), repeat=3) if s > (0, 0, 0)]
-    step = F.explode(F.array(*[F.struct(*[F.lit(i).alias(a) for a, i in zip(AXES, s)]) for s in steps]))
-    beside = (nodes.select(F.struct("*").alias("a"), step.alias("step"))
-              .select("a", F.struct(*[(F.col(f"a.cube.{x}") + F.col(f"step.{x}")).alias(x) for x in AXES]).alias("cube")))
-    pairs = beside.join(nodes.select("cube", F.struct("*").alias("b")), "cube").withColumns({"node_a": F.col("a.node"), "node_b": F.col("b.node")})
+    # Each cube meets those around it in its own block of cubes; cubes near the edge of a block also go to the blocks beside it.
+    block = F.struct(*[F.floor(F.col(f"cube.{x}") / BLOCK).alias(x) for x in AXES])
+    reached = F.array_distinct(F.array(*[F.struct(*[F.floor((F.col(f"cube.{x}") + i * width) / BLOCK).alias(x) for x, i in zip(AXES, step)])
+                                         for step in product((-1, 0, 1), repeat=3)]))
+    around = reduce(and_, (F.abs(F.col(f"a.cube.{x}") - F.col(f"b.cube.{x}")) <= width for x in AXES))
+    boxes = nodes.drop("n")
+    pairs = (boxes.select(F.struct("*").alias("a"), block.alias("block")).hint("merge")
+             .join(boxes.select(F.struct("*").alias("b"), F.explode(reached).alias("block")), "block").filter(around & (F.col("a.node") < F.col("b.node")))
+             .withColumns({"node_a": F.col("a.node"), "node_b": F.col("b.node")}))
     ends, links = ["node_a", "node_b"], []
     for cut in range(CUTS + 1):
         met = staged(_compared(pairs, near, far), "area-pairs")
         linked = met.filter("linked").select(*ends).distinct()
-        links.append(linked)
-        open_ = met.join(linked, ends, "left_anti").select(*ends, "cube_a", "cube_b")
+        if cut:
+            links.append(linked)
+            open_ = met.join(linked, ends, "left_anti").select(*ends, "cube_a", "cube_b")
+        else:
+            # Most cubes are connected by now, so only pairs between different groups of them are looked into.
+            roots = connected_components(linked.toDF("a", "b"))
+            links.append(roots.toDF(*ends))
+            open_ = staged(_between(met.filter("not linked").drop("linked"), roots), "area-open")
+            looked_into = open_.select(F.col("cube_a").alias("cube")).union(open_.select("cube_b")).distinct()
+            spots = staged(spots.withColumn("cube", _cube(side)).join(looked_into, "cube", "left_semi").drop("cube"), "area-open-places")
         if cut < CUTS:
             finer = side * PARTS ** (cut + 1)
             inside = staged(_box(spots, finer, _cube(finer // PARTS).alias("above")), "area-parts").select("above", F.struct("*").alias("box"))

@@ -87,6 +87,14 @@ def test_points_with_the_cubes_around_them_are_never_broadcast(spark, monkeypatc
     assert all("BroadcastHashJoin" not in plan for name in ("around-cubes", "around-totals") for plan, _ in written[name])
 
 
+def test_cubes_of_one_area_are_not_compared_again(spark, monkeypatch):
+    random.seed(6)
+    written = written_tables(monkeypatch)
+    places = [(i, 22.5 + random.uniform(0, 0.01), 113.9 + random.uniform(0, 0.01)) for i in range(3000)]
+    assert set(areas(spark, places, 0.2).values()) == {(0, 3000)}
+    assert [table.count() for _, table in written["area-pairs"][1:]] == [0, 0, 0]
+
+
 def test_jobs_over_task_lines(spark, sf_small):
     rows = tasks.task_points_of(spark, sf_small).filter("lat between -90 and 90").toPandas()
     found = {r.line_id: (r.area_id, r.n_tasks) for r in tasks.task_area_job(spark, sf_small).collect()}

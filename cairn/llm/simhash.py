@@ -1,16 +1,15 @@
 """Near-duplicate documents by SimHash fingerprints and multi-index hashing.
 
 A fingerprint has 64 bits, each the majority vote of the hashes of all word shingles. It is cut
-into two segments, and each segment has a table of the fingerprints by its value. Two fingerprints that
-differ in at most three bits differ in at most one bit in one of the segments. So each fingerprint
-is looked up in both tables, with its own value and with every single bit of it turned, and what is
-found is compared in full. Values that many fingerprints share, as those of near copies may, are left out there:
+into two segments more than bits may differ, so near fingerprints agree in two segments at least. Every
+pair of segments has a table of the fingerprints by their bits there, and those with the same bits are compared in
+full. Bits that many fingerprints share, as those of near copies may, are left out there:
 their fingerprints meet in buckets of whole probes instead, which stay small however many they are.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,8 +20,7 @@ from pyspark.sql import functions as F
 from cairn.llm.staging import beside, stage
 from cairn.operators.components import connected_components
 
-SEGMENTS, WIDTH = 2, 32
-#: Fingerprints with one value of a segment that are compared one by one; more meet by whole probes.
+#: Fingerprints with the same bits in a pair of segments that are compared one by one; more meet by whole probes.
 BUCKET = 32
 SEED = 42
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -61,10 +59,27 @@ def fingerprint(text: str, shingle_words: int = 3) -> Column:
     return of_texts(F.col(text))
 
 
+def _signed(mask: int) -> int:
+    """64 bits as a signed number."""
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
 def _ball(width: int, radius: int) -> list[int]:
     """Masks that turn up to `radius` of `width` bits, as signed 64-bit numbers."""
-    masks = [sum(1 << bit for bit in bits) for n in range(radius + 1) for bits in combinations(range(width), n)]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+    return [_signed(sum(1 << bit for bit in bits)) for n in range(radius + 1) for bits in combinations(range(width), n)]
+
+
+def _segment_pairs(max_bits: int) -> list[int]:
+    """Masks of all pairs of segments, of which fingerprints within `max_bits` agree in one at least."""
+    n = max_bits + 2
+    segments = [(1 << high) - (1 << low) for low, high in pairwise(64 * i // n for i in range(n + 1))]
+    return [_signed(a | b) for a, b in combinations(segments, 2)]
+
+
+def segment_tables(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Each `fingerprint` once for every pair of segments: the number of the `pair`, and the `value` of its bits there."""
+    values = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in _segment_pairs(max_bits)))
+    return prints.select("fingerprint", F.posexplode(values).alias("pair", "value"))
 
 
 def _turned(rows: DataFrame, value: str, masks: list[int]) -> DataFrame:
@@ -77,22 +92,24 @@ def hamming_links(prints: DataFrame, max_bits: int = 2, bucket: int = BUCKET) ->
     """Links `a, b` that tie all fingerprints within `max_bits` (0 to 3) of one another.
 
     `prints` has a bigint column `fingerprint` without repeats. Every link is within `max_bits`. Where more than
-    `bucket` fingerprints share a segment, they may be tied over others instead of all to all; no link between groups is lost.
+    `bucket` fingerprints share a pair of segments, they may be tied over others instead of all to all; no link between groups is lost.
     """
     if max_bits not in range(4):
         raise ValueError("max_bits must be from 0 to 3")
-    prints = prints.select("fingerprint")
-    # The number of the segment stands above its bits, so both tables are one.
-    segments = [F.shiftrightunsigned("fingerprint", s * WIDTH).bitwiseAND(F.lit((1 << WIDTH) - 1)).bitwiseOR(F.lit(s << WIDTH)) for s in range(SEGMENTS)]
-    table = prints.select("fingerprint", F.explode(F.array(*segments)).alias("value"))
-    # Spark takes the probes for as small as the fingerprints they come from and would send them all through the driver.
-    probes = _turned(table, "value", _ball(WIDTH, max_bits // SEGMENTS)).select(F.col("fingerprint").alias("a"), "value").hint("merge")
-    crowded = stage(table.groupBy("value").count().filter(F.col("count") > bucket).select("value"), "crowded-segments")
-    found = probes.join(table.join(crowded, "value", "left_anti").withColumnRenamed("fingerprint", "b"), "value")
-    links = found.filter((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).select("a", "b")
-    if not crowded.isEmpty():
-        links = links.union(_probe_links(probes.join(crowded, "value", "left_semi").select(F.col("a").alias("fingerprint")).distinct(), max_bits))
-    return links.distinct()
+    place = ["pair", "value"]
+    tables = segment_tables(prints, max_bits)
+    shared = stage(tables.groupBy(place).count().filter("count > 1"), "shared-segments")
+    # Both sides may have several rows for each fingerprint, so neither is sent through the driver.
+    few, crowded = (shared.filter(which).select(place).hint("merge") for which in (F.col("count") <= bucket, F.col("count") > bucket))
+    met = tables.join(few, place, "left_semi").groupBy(place).agg(F.collect_list("fingerprint").alias("found"))
+    pairs = met.select("pair", "found", F.explode("found").alias("a")).select("pair", "a", F.explode("found").alias("b"))
+    turned = F.col("a").bitwiseXOR(F.col("b"))
+    # Fingerprints that agree in several pairs of segments are linked in the first.
+    first = F.coalesce(*(F.when(turned.bitwiseAND(F.lit(mask)) == 0, i) for i, mask in enumerate(_segment_pairs(max_bits))))
+    links = pairs.filter((F.col("a") != F.col("b")) & (F.bit_count(turned) <= max_bits)).filter(F.col("pair") == first).select("a", "b")
+    if crowded.isEmpty():
+        return links
+    return links.union(_probe_links(tables.join(crowded, place, "left_semi").select("fingerprint").distinct(), max_bits)).distinct()
 
 
 def _probe_links(prints: DataFrame, max_bits: int) -> DataFrame:

@@ -73,6 +73,17 @@ def test_probes_are_never_broadcast(spark):
     assert [line for line in plan.splitlines() if "Join" in line and "Inner" in line and "SortMergeJoin" not in line] == []
 
 
+def test_few_rows_for_each_fingerprint_and_none_through_the_driver(spark):
+    prints = spark.range(500).select(F.xxhash64("id").alias("fingerprint"))
+    for max_bits, pairs in enumerate((1, 3, 6, 10)):
+        assert simhash.segment_tables(prints, max_bits).count() == pairs * 500
+    # All of these share the bits of a pair of segments, so they meet by whole probes.
+    half = spark.range(500).select(F.xxhash64("id").bitwiseAND(F.lit(-1 << 32)).alias("fingerprint"))
+    for rows in (prints, half):
+        plan = simhash.hamming_links(rows)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+
+
 def test_links_within_one_bit_and_none(spark):
     prints = spark.createDataFrame([(0,), (1,), (3,), (7 << 40,)], "fingerprint long")
     assert {tuple(sorted(r)) for r in simhash.hamming_links(prints, 1).collect()} == {(0, 1), (1, 3)}

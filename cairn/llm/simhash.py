@@ -130,17 +130,18 @@ def near_duplicate_groups(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     Groups are connected: a row belongs to the group of every row whose fingerprint differs
     in at most `max_bits`. Adds `component_id`, the smallest doc_id of the group (null only if
     all are null), and `first_row`, the row_id of the row that has it; of several, the smallest.
+    Tables with a row for each fingerprint are small on disk but large as a hash table, so they are merged, never broadcast.
     """
     order = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("doc_id"), F.col("row_id").alias("row_id"))
     distinct = stage(prints.groupBy("fingerprint").agg(F.min(order).alias("first")), "fingerprints")
     roots = connected_components(hamming_links(distinct.select("fingerprint"), max_bits))
-    named = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    named = (distinct.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
              .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
     firsts = named.groupBy("root").agg(F.min("first").alias("first"))
     # As a plain table, so that the join splits fingerprints with very many rows over tasks.
-    groups = stage(named.drop("first").join(firsts, "root").select(
+    groups = stage(named.drop("first").join(firsts.hint("merge"), "root").select(
         "fingerprint", F.col("first.doc_id").alias("component_id"), F.col("first.row_id").alias("first_row")), "fingerprint-groups")
-    return prints.join(groups, "fingerprint")
+    return prints.join(groups.hint("merge"), "fingerprint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:

@@ -84,6 +84,11 @@ def test_few_rows_for_each_fingerprint_and_none_through_the_driver(spark):
         assert "BroadcastHashJoin" not in plan
 
 
+def test_groups_are_not_sent_through_the_driver(spark):
+    prints = spark.range(50).select(F.col("id").alias("row_id"), F.col("id").alias("doc_id"), F.xxhash64("id").alias("fingerprint"))
+    assert "BroadcastHashJoin" not in simhash.near_duplicate_groups(prints)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_links_within_one_bit_and_none(spark):
     prints = spark.createDataFrame([(0,), (1,), (3,), (7 << 40,)], "fingerprint long")
     assert {tuple(sorted(r)) for r in simhash.hamming_links(prints, 1).collect()} == {(0, 1), (1, 3)}
